@@ -1,0 +1,71 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A ratings feed is dominated by a few blockbuster movies: one movie can hold a
+tenth of all rows or more.  A plain shuffle join sends every row of that
+movie to a single task.  Here the heavy keys are found first with an exact
+grouped count over the key column alone (partial aggregation, so each task
+ships one row per key), which bounds them: at most ``1 / share`` keys can
+hold ``share`` of the rows, so that list is safe to broadcast.  Rows of
+heavy keys on the large side get a salt derived from a hash of the row (the
+same on every task retry, unlike ``rand()``), and the matching rows of the
+other side are copied once per salt.  The join then runs on (key, salt), so a
+heavy key spreads over ``salts`` tasks while light keys join as usual.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_SHARE = 0.01
+
+
+def heavy_keys(df: DataFrame, key: str, share: float = DEFAULT_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of the rows of ``df``: (key, n).
+
+    At most ``floor(1 / share)`` rows come back, so the result may be broadcast.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("n") >= F.lit(share) * total)
+
+
+def default_salts(df: DataFrame) -> int:
+    """One salt per shuffle partition, so a heavy key can fill all of them."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(2, min(parts, 1024))
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                how: str = "inner", heavy: DataFrame | None = None,
+                share: float = DEFAULT_SHARE, salts: int | None = None) -> DataFrame:
+    """Equi-join ``big.big_key == small.small_key`` that splits heavy keys of ``big``.
+
+    ``how`` is 'inner' or 'left_semi'.  The result has the columns of ``big``
+    (and of ``small`` for an inner join), exactly as a plain join would.
+    """
+    if how not in ("inner", "left_semi"):
+        raise ValueError("salted_join supports inner and left_semi joins")
+    salts = salts or default_salts(big)
+    if heavy is None:
+        heavy = heavy_keys(big, big_key, share)
+    flags = F.broadcast(heavy.select(F.col(big_key).alias("_heavy_key"),
+                                     F.lit(True).alias("_heavy")))
+
+    big_cols = big.columns
+    row_hash = F.xxhash64(*[F.col(c) for c in big_cols])
+    big_salted = (big.join(flags, F.col(big_key) == F.col("_heavy_key"), "left")
+                  .withColumn("_salt", F.when(F.col("_heavy"), F.pmod(row_hash, F.lit(salts)))
+                              .otherwise(F.lit(0)))
+                  .drop("_heavy_key", "_heavy"))
+
+    copies: Column = F.when(F.col("_heavy"), F.sequence(F.lit(0), F.lit(salts - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    small_salted = (small.join(flags, F.col(small_key) == F.col("_heavy_key"), "left")
+                    .withColumn("_salt2", F.explode(copies))
+                    .drop("_heavy_key", "_heavy"))
+
+    cond = (big_salted[big_key] == small_salted[small_key]) & \
+           (big_salted["_salt"] == small_salted["_salt2"])
+    joined = big_salted.join(small_salted, cond, how)
+    return joined.drop("_salt", "_salt2")
