@@ -100,3 +100,66 @@ def training_set_preview(spark: SparkSession, root: str, n: int = 20) -> DataFra
     cols = ["id", "genre", "img_id", "year", "avg_h", "avg_s", "avg_v"]
     rows = c.training_set(spark, root).select(*cols)
     return cat.preview(rows, ["id", "img_id", "genre"], n)
+
+
+# DuckDB statements of what the genre jobs return, over the raw tables.
+# The bridge rows are recovered by turning single-quoted strings into JSON.
+GENRE_ROWS_SQL = r"""
+WITH parsed AS (
+  SELECT id, regexp_replace(genres, '''([^''"]*)''', '"\1"', 'g') AS js
+  FROM movies_metadata
+  WHERE regexp_matches(genres, '^\s*\[')
+), valid AS (
+  SELECT id, js FROM parsed
+  WHERE json_valid(js) AND json_type(js) = 'ARRAY'
+    AND len(list_filter(json_extract(js, '$[*]'), lambda x: json_type(x) <> 'OBJECT')) = 0
+), genre_table AS (
+  SELECT id, unnest(list_transform(json_extract(js, '$[*]'),
+                                   lambda x: json_extract_string(x, '$.name'))) AS genre
+  FROM valid
+)"""
+
+GENRE_TABLE_SQL = GENRE_ROWS_SQL + "\nSELECT id, genre FROM genre_table"
+
+GENRE_COUNTS_SQL = GENRE_ROWS_SQL + """
+SELECT genre, CAST(count(*) AS BIGINT) AS n FROM genre_table GROUP BY genre"""
+
+TOP_GENRES_SQL = GENRE_ROWS_SQL + """
+SELECT genre, n, CAST(row_number() OVER (ORDER BY n DESC, genre) - 1 AS INTEGER) AS genreRank
+FROM (SELECT genre, CAST(count(*) AS BIGINT) AS n FROM genre_table
+      WHERE genre IS NOT NULL GROUP BY genre) c
+ORDER BY n DESC, genre LIMIT 5"""
+
+_PRIMARY_SQL = GENRE_ROWS_SQL + """, ranks AS (
+  SELECT genre, CAST(row_number() OVER (ORDER BY n DESC, genre) - 1 AS INTEGER) AS genreRank
+  FROM (SELECT genre, count(*) AS n FROM genre_table WHERE genre IS NOT NULL GROUP BY genre) c
+  ORDER BY n DESC, genre LIMIT 5
+), chosen AS (
+  SELECT g.id, {pick}(r.genreRank) AS genreRank
+  FROM genre_table g JOIN ranks r ON g.genre = r.genre GROUP BY g.id
+)
+SELECT c.id, c.genreRank, r.genre FROM chosen c JOIN ranks r ON c.genreRank = r.genreRank"""
+
+PRIMARY_GENRE_SQL = _PRIMARY_SQL.replace("{pick}", "max")
+PRIMARY_GENRE_COMMONEST_SQL = _PRIMARY_SQL.replace("{pick}", "min")
+
+GENRE_SHARES_SQL = GENRE_ROWS_SQL + """
+SELECT genre, CAST(count(*) AS BIGINT) AS n,
+       CAST(100.0 * count(*) AS DOUBLE) / (SELECT count(*) FROM movies_metadata) AS pct
+FROM genre_table WHERE genre IS NOT NULL GROUP BY genre"""
+
+GENRE_COOCCURRENCE_SQL = GENRE_ROWS_SQL + """, pairs AS (
+  SELECT DISTINCT id, genre FROM genre_table WHERE genre IS NOT NULL
+)
+SELECT a.genre AS genre_a, b.genre AS genre_b, CAST(count(*) AS BIGINT) AS n_movies
+FROM pairs a JOIN pairs b ON a.id = b.id AND a.genre < b.genre
+GROUP BY a.genre, b.genre"""
+
+GENRE_YEAR_COUNTS_SQL = GENRE_ROWS_SQL + """, pairs AS (
+  SELECT DISTINCT id, genre FROM genre_table WHERE genre IS NOT NULL
+), years AS (
+  SELECT DISTINCT id, CAST(substr(release_date, 1, 4) AS INTEGER) AS year FROM movies_metadata
+  WHERE regexp_full_match(substr(release_date, 1, 4), '[0-9]+')
+)
+SELECT p.genre, y.year, CAST(count(*) AS BIGINT) AS n_movies
+FROM pairs p JOIN years y ON p.id = y.id GROUP BY p.genre, y.year"""

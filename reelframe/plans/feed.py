@@ -8,6 +8,8 @@ from ..operators import genres as gen
 from ..operators import ratings as rat
 from ..operators import sketches as sk
 from . import common as c
+from .explore import GENRE_ROWS_SQL
+from .prepare import RATINGS_LATEST_SQL, VALID_EVENTS_SQL
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +94,91 @@ def approx_genre_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct users reaching each genre."""
     pairs = gen.numeric_genre_pairs(c.genres(spark, root))
     return sk.approx_genre_reach(pairs, c.ratings(spark, root))
+
+
+# DuckDB statements of what the feed summaries return, over the raw tables.
+
+_NUMERIC_GENRE_PAIRS_SQL = """, pairs AS (
+  SELECT DISTINCT CAST(id AS BIGINT) AS movieId, genre FROM genre_table
+  WHERE genre IS NOT NULL AND regexp_full_match(id, '[0-9]+')
+)"""
+
+MOVIE_RATING_SUMMARY_SQL = f"""
+WITH latest AS ({RATINGS_LATEST_SQL}),
+titles AS (
+  SELECT CAST(id AS INTEGER) AS movieId, min(title) AS title FROM movies_metadata
+  WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS INTEGER) IS NOT NULL GROUP BY 1
+)
+SELECT l.movieId, t.title, CAST(count(*) AS BIGINT) AS n_users, avg(l.rating) AS mean_rating
+FROM latest l LEFT JOIN titles t ON l.movieId = t.movieId GROUP BY l.movieId, t.title"""
+
+USER_RATING_SUMMARY_SQL = f"""
+WITH events AS ({VALID_EVENTS_SQL}), latest AS ({RATINGS_LATEST_SQL}),
+a AS (SELECT CAST(userId AS INTEGER) AS userId, CAST(count(*) AS BIGINT) AS n_events,
+             make_timestamp(CAST(min("timestamp") AS BIGINT) * 1000000) AS first_time,
+             make_timestamp(CAST(max("timestamp") AS BIGINT) * 1000000) AS last_time
+      FROM events GROUP BY userId),
+o AS (SELECT userId, CAST(count(*) AS BIGINT) AS n_movies, avg(rating) AS mean_rating
+      FROM latest GROUP BY userId)
+SELECT a.userId, a.n_events, a.first_time, a.last_time, o.n_movies, o.mean_rating
+FROM a JOIN o ON a.userId = o.userId"""
+
+TOP_RATED_MOVIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC, n_users DESC, movieId) AS INTEGER) AS rank,
+       movieId, title, n_users, mean_rating
+FROM ({MOVIE_RATING_SUMMARY_SQL}) s WHERE n_users >= 50
+ORDER BY mean_rating DESC, n_users DESC, movieId LIMIT 10"""
+
+RATING_ID_COVERAGE_SQL = """
+WITH ids AS (SELECT DISTINCT CAST(id AS BIGINT) AS k FROM movies_metadata
+             WHERE regexp_full_match(id, '[0-9]+'))
+SELECT CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE r.movieId IN (SELECT k FROM ids)) AS BIGINT) AS n_matched,
+       CAST(count(*) FILTER (WHERE r.movieId NOT IN (SELECT k FROM ids)) AS BIGINT) AS n_unmatched,
+       CAST(count(DISTINCT r.movieId) FILTER (WHERE r.movieId NOT IN (SELECT k FROM ids))
+            AS BIGINT) AS n_movies_unmatched,
+       (SELECT CAST(count(DISTINCT id) AS BIGINT) FROM movies_metadata
+        WHERE NOT regexp_full_match(id, '[0-9]+')) AS n_bad_ids
+FROM ratings r"""
+
+RATING_VALUE_PROFILE_SQL = """
+SELECT rating, CAST(count(*) AS BIGINT) AS n,
+       coalesce(rating IS NOT NULL AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
+                AND rating * 2 = floor(rating * 2), false) AS valid
+FROM ratings GROUP BY rating"""
+
+METADATA_DUPLICATE_IDS_SQL = """
+SELECT id, CAST(sum(k) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_versions
+FROM (SELECT id, count(*) AS k FROM movies_metadata GROUP BY ALL) v
+GROUP BY id HAVING sum(k) > 1"""
+
+MOVIE_YEAR_RATING_SUMMARY_SQL = f"""
+WITH latest AS ({RATINGS_LATEST_SQL}),
+years AS (SELECT DISTINCT CAST(id AS BIGINT) AS movieId,
+                 CAST(substr(release_date, 1, 4) AS INTEGER) AS year
+          FROM movies_metadata
+          WHERE regexp_full_match(id, '[0-9]+')
+            AND regexp_full_match(substr(release_date, 1, 4), '[0-9]+'))
+SELECT y.year, CAST(count(DISTINCT l.movieId) AS BIGINT) AS n_movies,
+       CAST(count(*) AS BIGINT) AS n_ratings, avg(l.rating) AS mean_rating
+FROM latest l JOIN years y ON l.movieId = y.movieId GROUP BY y.year"""
+
+GENRE_RATING_SUMMARY_SQL = GENRE_ROWS_SQL + _NUMERIC_GENRE_PAIRS_SQL + f""",
+latest AS ({RATINGS_LATEST_SQL})
+SELECT p.genre, CAST(count(*) AS BIGINT) AS n_ratings,
+       CAST(count(DISTINCT l.userId) AS BIGINT) AS n_users,
+       CAST(count(DISTINCT l.movieId) AS BIGINT) AS n_movies, avg(l.rating) AS mean_rating
+FROM latest l JOIN pairs p ON l.movieId = p.movieId GROUP BY p.genre"""
+
+USER_GENRE_AFFINITY_SQL = GENRE_ROWS_SQL + _NUMERIC_GENRE_PAIRS_SQL + f""",
+latest AS ({RATINGS_LATEST_SQL}),
+totals AS (SELECT userId, count(*) AS total FROM latest
+           WHERE movieId IN (SELECT movieId FROM pairs) GROUP BY userId)
+SELECT l.userId, p.genre, CAST(count(*) AS BIGINT) AS n, avg(l.rating) AS mean_rating,
+       CAST(count(*) AS DOUBLE) / any_value(t.total) AS share
+FROM latest l JOIN pairs p ON l.movieId = p.movieId JOIN totals t ON l.userId = t.userId
+GROUP BY l.userId, p.genre"""
+
+APPROX_HEAVY_MOVIES_SQL = """
+SELECT movieId, CAST(count(*) AS BIGINT) AS est_rows FROM ratings GROUP BY movieId
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM ratings)"""

@@ -64,3 +64,24 @@ def poster_file_colours(spark: SparkSession, root: str) -> DataFrame:
 def title_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Titles shared by several poster links and the fan-out they cause."""
     return pos.title_collisions(c.movies(spark, root))
+
+
+# DuckDB statements of what the listing jobs return, over the raw tables.
+TITLE_COLLISIONS_SQL = """
+SELECT title, CAST(count(*) AS BIGINT) AS n_movies,
+       CAST(count(*) FILTER (WHERE poster_path IS NOT NULL AND poster_path <> '') AS BIGINT) AS n_links,
+       CAST(count(*) * count(*) FILTER (WHERE poster_path IS NOT NULL AND poster_path <> '')
+            AS BIGINT) AS pairs
+FROM movies_metadata WHERE title IS NOT NULL GROUP BY title
+HAVING count(*) FILTER (WHERE poster_path IS NOT NULL AND poster_path <> '') >= 2"""
+
+POSTERS_TO_FETCH_SQL = """
+WITH listed AS (
+  SELECT substr(poster_path, 2) AS file_name, min(poster_path) AS poster_path
+  FROM movies_metadata WHERE poster_path IS NOT NULL AND poster_path <> ''
+  GROUP BY substr(poster_path, 2)
+), cached AS (
+  SELECT DISTINCT regexp_extract(path, '[^/]*$') AS file_name FROM poster_files WHERE length > 0
+)
+SELECT l.file_name, 'https://posters.example.org/w92' || l.poster_path AS url
+FROM listed l WHERE l.file_name NOT IN (SELECT file_name FROM cached)"""

@@ -67,3 +67,36 @@ def ratings_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """
     table = c.out_path(spark, root, "ratings_latest")
     return stream_latest(spark, c.ratings_path(root), table)
+
+
+# DuckDB statements of what the preparation jobs return, over the raw tables.
+POSTER_LINK_TABLE_SQL = r"""
+SELECT substr(regexp_replace(poster_path, '([^/.][^/]*)\.[^./]*$', '\1'), 2) AS img_id, title
+FROM movies_metadata WHERE poster_path IS NOT NULL AND poster_path <> ''"""
+
+METADATA_INGEST_SQL = """
+SELECT CAST(id AS INTEGER) AS movie_id, title, release_date, poster_path, genres,
+       CASE WHEN regexp_full_match(substr(release_date, 1, 4), '[0-9]+')
+            THEN CAST(substr(release_date, 1, 4) AS INTEGER) END AS year
+FROM (SELECT DISTINCT * FROM movies_metadata
+      WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS INTEGER) IS NOT NULL) d"""
+
+#: Valid events: a half-star rating in [0.5, 5.0] and ids that fit 32 bits.
+VALID_EVENTS_SQL = """
+SELECT DISTINCT userId, movieId, rating, "timestamp" FROM ratings
+WHERE rating IS NOT NULL AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5.0
+  AND rating * 2 = floor(rating * 2)
+  AND userId BETWEEN -2147483648 AND 2147483647
+  AND movieId BETWEEN -2147483648 AND 2147483647"""
+
+RATINGS_INGEST_SQL = f"""
+SELECT CAST(userId AS INTEGER) AS userId, CAST(movieId AS INTEGER) AS movieId, rating,
+       make_timestamp(CAST("timestamp" AS BIGINT) * 1000000) AS event_time
+FROM ({VALID_EVENTS_SQL}) e"""
+
+RATINGS_LATEST_SQL = f"""
+SELECT CAST(userId AS INTEGER) AS userId, CAST(movieId AS INTEGER) AS movieId,
+       arg_max(rating, "timestamp") AS rating,
+       make_timestamp(CAST(max("timestamp") AS BIGINT) * 1000000) AS last_time,
+       CAST(count(*) AS BIGINT) AS n_events
+FROM ({VALID_EVENTS_SQL}) e GROUP BY userId, movieId"""

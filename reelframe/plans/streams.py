@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..streaming import ratings_stream as rs
 from . import common as c
+from .prepare import VALID_EVENTS_SQL
 
 
 def ratings_stream_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -41,3 +42,33 @@ def ratings_stream_sessions(spark: SparkSession, root: str, gap: int = 1800) ->
     """Rating sessions per user, split by more than ``gap`` seconds of inactivity."""
     return rs.stream_sessions(spark, c.ratings_path(root),
                               c.out_path(spark, root, "stream_sessions"), gap)
+
+
+# DuckDB statements of the streaming jobs' final tables, over the raw tables.
+
+STREAM_DAILY_COUNTS_SQL = f"""
+SELECT CAST(make_timestamp(CAST("timestamp" AS BIGINT) * 1000000) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS n_events, CAST(count(DISTINCT userId) AS BIGINT) AS n_users,
+       avg(rating) AS mean_rating
+FROM ({VALID_EVENTS_SQL}) e GROUP BY 1"""
+
+STREAM_MOVIE_COUNTS_SQL = f"""
+SELECT CAST(movieId AS INTEGER) AS movieId, CAST(count(*) AS BIGINT) AS n_events,
+       CAST(count(DISTINCT userId) AS BIGINT) AS n_users, avg(rating) AS mean_rating
+FROM ({VALID_EVENTS_SQL}) e GROUP BY movieId"""
+
+STREAM_SESSIONS_SQL = f"""
+WITH counted AS (SELECT userId, "timestamp" AS ts, count(*) AS k FROM ({VALID_EVENTS_SQL}) v
+            GROUP BY userId, "timestamp"),
+flagged AS (SELECT userId, ts, k,
+                   CASE WHEN ts - lag(ts) OVER (PARTITION BY userId ORDER BY ts) <= 1800
+                        THEN 0 ELSE 1 END AS new
+            FROM counted),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY userId ORDER BY ts
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+             FROM flagged)
+SELECT CAST(userId AS INTEGER) AS userId,
+       make_timestamp(CAST(min(ts) AS BIGINT) * 1000000) AS session_start,
+       make_timestamp(CAST(max(ts) AS BIGINT) * 1000000) AS session_end,
+       CAST(sum(k) AS BIGINT) AS n_events
+FROM numbered GROUP BY userId, sid"""

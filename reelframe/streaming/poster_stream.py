@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..operators.posters import listed_image_ids
 from ..sources.images import COLOUR_COLUMNS, decode_posters, with_colour_means
 from ..sources.tables import POSTER_FILES_SCHEMA
-from .sink import read_partials, run_to_end
+from .sink import read_partials, run_to_end, stream_files
 
 POSTER_PARTIAL = T.StructType(
     [T.StructField("path", T.StringType()),
@@ -29,10 +29,8 @@ POSTER_PARTIAL = T.StructType(
 
 def poster_files_stream(spark: SparkSession, path: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(POSTER_FILES_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """The poster cache listing under ``path`` as a stream of file rows."""
+    return stream_files(spark, POSTER_FILES_SCHEMA, path, files_per_batch)
 
 
 def poster_partial(batch: DataFrame) -> DataFrame:

@@ -17,15 +17,12 @@ from pyspark.sql import types as T
 
 from ..operators.ratings import EVENT_KEY, metadata_multiplicity, rating_reason
 from ..sources.tables import RATINGS_SCHEMA
-from .sink import read_partials, run_to_end
+from .sink import read_partials, run_to_end, stream_files
 
 
 def ratings_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The ratings feed under ``path`` as a stream of rows."""
-    reader = spark.readStream.schema(RATINGS_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return stream_files(spark, RATINGS_SCHEMA, path, files_per_batch)
 
 
 def valid_distinct_events(stream: DataFrame) -> DataFrame:

@@ -19,14 +19,31 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def stream_files(spark: SparkSession, schema: T.StructType, path: str,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files under ``path`` as a stream; a single file is watched in its folder."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    hpath, fs = _fs(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        folder = path.rstrip("/").rsplit("/", 1)[0]
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(folder)
+    return reader.parquet(path)
+
+
 def checkpoint_location(table: str) -> str:
     return f"{table.rstrip('/')}/_checkpoint"
 
