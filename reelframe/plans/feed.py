@@ -148,9 +148,10 @@ SELECT rating, CAST(count(*) AS BIGINT) AS n,
 FROM ratings GROUP BY rating"""
 
 METADATA_DUPLICATE_IDS_SQL = """
-SELECT id, CAST(sum(k) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_versions
-FROM (SELECT id, count(*) AS k FROM movies_metadata GROUP BY ALL) v
-GROUP BY id HAVING sum(k) > 1"""
+WITH r AS (SELECT id, count(*) AS n_rows FROM movies_metadata GROUP BY id),
+v AS (SELECT id, count(*) AS n_versions FROM (SELECT DISTINCT * FROM movies_metadata) d GROUP BY id)
+SELECT r.id, CAST(r.n_rows AS BIGINT) AS n_rows, CAST(v.n_versions AS BIGINT) AS n_versions
+FROM r JOIN v ON r.id = v.id WHERE r.n_rows > 1"""
 
 MOVIE_YEAR_RATING_SUMMARY_SQL = f"""
 WITH latest AS ({RATINGS_LATEST_SQL}),
