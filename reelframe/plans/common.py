@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import catalog as cat
 from ..operators import genres as gen
 from ..operators import posters as pos
-from ..session import output_dir
+from ..session import checkpoint_root, output_dir
 from ..sources.tables import read_metadata, read_poster_files, read_ratings, table_path
 from ..sources.text import write_table
 
@@ -30,6 +30,17 @@ def materialize(spark: SparkSession, root: str, name: str, df: DataFrame) -> Dat
     return write_table(df, out_path(spark, root, name))
 
 
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` in the session's shared checkpoint folder.
+
+    Each call gets its own files, so inputs of model fitting never change
+    under a DataFrame that still reads them, and a lost executor costs no
+    recomputation of the joins behind them.
+    """
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def movies(spark: SparkSession, root: str) -> DataFrame:
     return read_metadata(spark, root)
 

@@ -1,7 +1,7 @@
 """Genre-from-poster classification jobs.
 
-The training set is written once per run and read back, so the forest's
-many passes read stored rows rather than recomputing the catalog joins.
+The training set is checkpointed once per run, so the forest's many passes
+read stored rows rather than recomputing the catalog joins.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from . import common as c
 
 
 def _training(spark: SparkSession, root: str) -> DataFrame:
-    return c.materialize(spark, root, "genre_training_set", c.training_set(spark, root))
+    return c.cut_lineage(spark, c.training_set(spark, root))
 
 
 def genre_split(spark: SparkSession, root: str) -> DataFrame:
