@@ -1,6 +1,7 @@
 """Approximate summaries of the ratings feed.
 
-Each estimate is a mergeable sketch aggregated map-side, so a movie that
+Each estimate is a mergeable sketch (DataSketches HLL, Greenwald-Khanna
+percentile summaries) aggregated map-side, so a movie that
 holds a large share of the feed collapses to one small buffer per task
 before anything is shuffled.  Accuracies are chosen so the stated error
 bounds hold with a wide margin (five or more standard errors).
@@ -11,20 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: HyperLogLog++ relative standard deviation for per-movie user counts (p = 14).
-RSD_PER_MOVIE = 0.01
-#: Relative standard deviation for the whole-feed distinct counts (p = 16).
-RSD_GLOBAL = 0.004
-#: log2 of the HLL sketch size used per genre (relative error about 0.8%).
-LG_K_GENRE = 14
+#: log2 of the HLL sketch size per movie and per genre (relative error about 0.8%).
+#: Sketches start sparse, so the many small movies stay small.
+LG_K_GROUP = 14
+#: log2 of the HLL sketch size for whole-feed distinct counts (relative error about 0.4%).
+LG_K_GLOBAL = 16
 #: percentile_approx accuracy: rank error at most n / 1000.
 QUANTILE_ACCURACY = 1000
 
 
-def approx_raters_per_movie(ratings: DataFrame, rsd: float = RSD_PER_MOVIE) -> DataFrame:
+def approx_raters_per_movie(ratings: DataFrame, lg_k: int = LG_K_GROUP) -> DataFrame:
     """(movieId, est_users): estimated distinct raters per movie (non-NULL ratings)."""
     return (ratings.where(F.col("rating").isNotNull()).groupBy("movieId")
-            .agg(F.approx_count_distinct("userId", rsd).alias("est_users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)).alias("est_users")))
 
 
 def approx_rating_quantiles(ratings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -47,14 +47,14 @@ def approx_heavy_movies(ratings: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("est_rows") >= F.lit(share) * total)
 
 
-def approx_distinct_users(ratings: DataFrame, rsd: float = RSD_GLOBAL) -> DataFrame:
+def approx_distinct_users(ratings: DataFrame, lg_k: int = LG_K_GLOBAL) -> DataFrame:
     """One row: n_rows, est_users, est_movies."""
     return ratings.agg(F.count(F.lit(1)).alias("n_rows"),
-                       F.approx_count_distinct("userId", rsd).alias("est_users"),
-                       F.approx_count_distinct("movieId", rsd).alias("est_movies"))
+                       F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)).alias("est_users"),
+                       F.hll_sketch_estimate(F.hll_sketch_agg("movieId", lg_k)).alias("est_movies"))
 
 
-def approx_genre_reach(pairs: DataFrame, ratings: DataFrame, lg_k: int = LG_K_GENRE) -> DataFrame:
+def approx_genre_reach(pairs: DataFrame, ratings: DataFrame, lg_k: int = LG_K_GROUP) -> DataFrame:
     """(genre, est_users): estimated distinct users who rated a movie of each genre.
 
     One HLL sketch of users is built per movie, joined to the movie's genres

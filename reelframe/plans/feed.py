@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import genres as gen
 from ..operators import ratings as rat
 from ..operators import sketches as sk
+from ..operators.skew import heavy_keys
 from . import common as c
 from .explore import GENRE_ROWS_SQL
 from .prepare import RATINGS_LATEST_SQL, VALID_EVENTS_SQL
@@ -48,16 +49,21 @@ def movie_year_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return rat.movie_year_rating_summary(c.movies(spark, root), _latest(spark, root))
 
 
+def _heavy(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy movies of the raw feed: a scan of its movieId column only."""
+    return heavy_keys(c.ratings(spark, root), "movieId")
+
+
 def genre_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rating volume, raters, movies and mean current rating per genre."""
     pairs = gen.numeric_genre_pairs(c.genres(spark, root))
-    return rat.genre_rating_summary(pairs, _latest(spark, root))
+    return rat.genre_rating_summary(pairs, _latest(spark, root), heavy=_heavy(spark, root))
 
 
 def user_genre_affinity(spark: SparkSession, root: str) -> DataFrame:
     """How each user's current ratings spread over genres."""
     pairs = gen.numeric_genre_pairs(c.genres(spark, root))
-    return rat.user_genre_affinity(pairs, _latest(spark, root))
+    return rat.user_genre_affinity(pairs, _latest(spark, root), heavy=_heavy(spark, root))
 
 
 def metadata_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -31,11 +31,17 @@ COLOUR_COLUMNS = ["avg_r", "avg_g", "avg_b", "avg_h", "avg_s", "avg_v"]
 
 
 @F.pandas_udf(DECODED_TYPE)
-def decode_summary(content: pd.Series) -> pd.DataFrame:
+def _decode_summary(content: pd.Series) -> pd.DataFrame:
     rows = [summarize_png(b) for b in content]
     return pd.DataFrame(rows, columns=[f.name for f in DECODED_TYPE.fields])
 
 
+#: Decoding is deterministic, but marking the UDF otherwise keeps Catalyst from
+#: copying it into filters pushed below the projection, which would decode
+#: every file twice.
+decode_summary = _decode_summary.asNondeterministic()
+
+
 def read_poster_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List a poster cache folder with Spark's ``binaryFile`` source."""
     return (spark.read.format("binaryFile")
@@ -47,13 +53,10 @@ def read_poster_folder(spark: SparkSession, folder: str) -> DataFrame:
 def decode_posters(files: DataFrame) -> DataFrame:
     """One row per file: path, modificationTime, img_id, status, channels, width, height, sums.
 
-    Empty files are classified without calling Python.
+    The bytes are reduced where they are read; only the summary columns
+    travel further.
     """
-    decoded = F.when(F.col("length") == 0,
-                     F.struct(F.lit("empty").alias("status"),
-                              *[F.lit(None).cast(f.dataType).alias(f.name)
-                                for f in DECODED_TYPE.fields[1:]]))
-    summary = decoded.otherwise(decode_summary(F.col("content")))
+    summary = decode_summary(F.col("content"))
     return (files
             .select("path", "modificationTime", "length",
                     file_image_id("path").alias("img_id"),
