@@ -80,7 +80,8 @@ DAILY_PARTIAL = T.StructType([T.StructField("day", T.DateType()),
 
 
 def daily_partial(batch: DataFrame) -> DataFrame:
-    day = F.to_date(F.timestamp_seconds("timestamp"))
+    # UTC calendar day from epoch seconds, whatever the session time zone
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
     return (batch.groupBy(day.alias("day"), F.col("userId").cast("int").alias("userId"))
             .agg(F.count(F.lit(1)).alias("k"), F.sum("rating").alias("s")))
 

@@ -76,7 +76,7 @@ def test_ratings_streams_with_restart(spark, odd, scratch):
     events = ratings.where(rat.rating_reason(ratings).isNull()).dropDuplicates(rat.EVENT_KEY)
     from reelframe.streaming.sink import write_partial
     write_partial(rs.latest_partial(events.limit(0)), os.path.join(scratch, "unused"), 0)
-    by_day = (events.groupBy(F.to_date(F.timestamp_seconds("timestamp")).alias("day"))
+    by_day = (events.groupBy(F.to_date(F.timestamp_seconds("timestamp")).alias("day"))  # UTC session
               .agg(F.count(F.lit(1)).alias("n_events"),
                    F.count_distinct("userId").alias("n_users"),
                    F.avg("rating").alias("mean_rating")))
