@@ -54,11 +54,14 @@ def poster_decode_report(movies: DataFrame, files: DataFrame) -> DataFrame:
 
 def poster_coverage_summary(movies: DataFrame, files: DataFrame) -> DataFrame:
     """(status, n): listed posters by their best cache outcome, 'no_file' when absent."""
-    order = F.array(*[F.lit(s) for s in STATUS_ORDER])
-    best = (decode_posters(files)
-            .select("img_id", F.array_position(order, F.col("status")).alias("rank"))
+    rank = F.lit(None).cast("int")
+    for i, name in reversed(list(enumerate(STATUS_ORDER))):
+        rank = F.when(F.col("status") == name, F.lit(i)).otherwise(rank)
+    best = (decode_posters(files).select("img_id", rank.alias("rank"))
             .groupBy("img_id").agg(F.min("rank").alias("rank")))
-    status = F.coalesce(F.element_at(order, F.col("rank").cast("int")), F.lit("no_file"))
+    status = F.lit("no_file")
+    for i, name in reversed(list(enumerate(STATUS_ORDER))):
+        status = F.when(F.col("rank") == i, F.lit(name)).otherwise(status)
     return (listed_image_ids(movies).join(best, "img_id", "left")
             .groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("n")))
 

@@ -50,6 +50,35 @@ def read_poster_folder(spark: SparkSession, folder: str) -> DataFrame:
             .load(folder))
 
 
+def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """(img_id, image) for three-channel images in a folder, with Spark's ``image`` source.
+
+    For caches kept as files rather than as a listing table.  Unreadable
+    files are dropped by the source; greyscale and alpha images by the
+    channel filter.  Pixel bytes are in BGR order.
+    """
+    images = spark.read.format("image").option("dropInvalid", True).load(folder)
+    return (images.where(F.col("image.nChannels") == 3)
+            .select(file_image_id(F.col("image.origin")).alias("img_id"), "image"))
+
+
+def image_channel_sums(images: DataFrame) -> DataFrame:
+    """(img_id, width, height, sum_r, sum_g, sum_b) from ``read_image_folder`` rows."""
+    data = F.col("image.data")
+    width, height = F.col("image.width"), F.col("image.height")
+    total = width * height
+
+    def channel(offset: int):
+        idx = F.sequence(F.lit(0), total - 1)
+        picked = F.transform(idx, lambda i: F.conv(F.hex(F.substring(data, i * 3 + offset + 1, 1)),
+                                                   16, 10).cast("bigint"))
+        return F.aggregate(picked, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+
+    return images.select("img_id", width.alias("width"), height.alias("height"),
+                         channel(2).alias("sum_r"), channel(1).alias("sum_g"),
+                         channel(0).alias("sum_b"))
+
+
 def decode_posters(files: DataFrame) -> DataFrame:
     """One row per file: path, modificationTime, img_id, status, channels, width, height, sums.
 
