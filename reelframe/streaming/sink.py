@@ -5,9 +5,8 @@ Each micro-batch writes its partial result to its own folder,
 same id and the same input after a failure, so a replay rewrites the same
 folder and never adds rows twice.  Readers merge the partials per key with
 an associative rule (sums, maxima, latest-by-time), which is what makes the
-table current; ``compact`` folds all partials into one folder when the log
-grows long.  The streaming checkpoint lives inside the table folder, so the
-progress record and the data it describes cannot drift apart.
+table current.  The streaming checkpoint lives inside the table folder, so
+the progress record and the data it describes cannot drift apart.
 """
 
 from __future__ import annotations
@@ -82,7 +81,7 @@ def run_to_end(stream: DataFrame, table: str,
     return query
 
 
-def compact(spark: SparkSession, table: str, schema: T.StructType,
-            merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merged view of the table (``merge`` of all partials), for readers and compaction."""
+def merged(spark: SparkSession, table: str, schema: T.StructType,
+           merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Current view of the table: ``merge`` applied to all partials written so far."""
     return merge(read_partials(spark, table, schema))

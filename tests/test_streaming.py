@@ -75,7 +75,13 @@ def test_ratings_streams_with_restart(spark, odd, scratch):
     # replaying a finished batch rewrites its own folder and changes nothing
     events = ratings.where(rat.rating_reason(ratings).isNull()).dropDuplicates(rat.EVENT_KEY)
     from reelframe.streaming.sink import write_partial
-    write_partial(rs.latest_partial(events.limit(0)), os.path.join(scratch, "unused"), 0)
+    replay = os.path.join(scratch, "replay")
+    first, second = events.limit(500), events.subtract(events.limit(500))
+    write_partial(rs.latest_partial(first), replay, 0)
+    write_partial(rs.latest_partial(second), replay, 1)
+    before = rows(rs.read_latest(spark, replay))
+    write_partial(rs.latest_partial(second), replay, 1)
+    assert rows(rs.read_latest(spark, replay)) == before
     by_day = (events.groupBy(F.to_date(F.timestamp_seconds("timestamp")).alias("day"))  # UTC session
               .agg(F.count(F.lit(1)).alias("n_events"),
                    F.count_distinct("userId").alias("n_users"),
