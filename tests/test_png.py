@@ -60,7 +60,7 @@ def test_broken_files():
 
 
 def test_agrees_with_spark_image_source(spark, data_dir, scratch):
-    """The Java decoder behind spark.read.format('image') is the reference behaviour."""
+    """The Java decoder behind spark.read.format('image') sets the expected behaviour."""
     import pandas as pd
     files = pd.read_parquet(os.path.join(data_dir, "odd", "poster_files.parquet"))
     folder = os.path.join(scratch, "posters")

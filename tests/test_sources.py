@@ -41,10 +41,8 @@ def test_catalog_and_coverage_brute_force(spark, data_dir):
     movies = read_metadata(spark, root).toPandas()
     stats = pos.poster_stats(read_metadata(spark, root),
                              read_poster_files(spark, root)).toPandas()
-    genres = explore.genre_counts  # noqa: F841  (jobs below read the same tables)
     links = movies[movies.poster_path.notna() & (movies.poster_path != "")].copy()
     links["img_id"] = links.poster_path.map(lambda p: os.path.splitext(p)[0][1:])
-    bridge = spark.createDataFrame([], "id string, genre string")
     from reelframe.operators.genres import genre_table
     bridge = genre_table(read_metadata(spark, root)).toPandas()
     want = (movies[["id", "title", "release_date"]].dropna(subset=["title"])
