@@ -72,3 +72,19 @@ def test_recommendation_laws(spark, root):
         assert len({r.movieId for r in rows}) == len(rows) == 10
         scores = [r.score for r in rows]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_metrics_match_mllib_evaluators(spark, root):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+    from reelframe.models import classify as cls
+    from reelframe.models import recommend as rec
+    predictions = genre_model.genre_classification(spark, root).cache()
+    labels = genre_model.genre_label_index(spark, root).select("genre", "genreIndex")
+    scored = predictions.join(labels, "genre")
+    want = MulticlassClassificationEvaluator(labelCol="genreIndex", predictionCol="prediction",
+                                             metricName="accuracy").evaluate(scored)
+    assert cls.classifier_accuracy(predictions).first().accuracy == pytest.approx(want)
+    ratings = recommender.als_rating_predictions(spark, root).cache()
+    want = RegressionEvaluator(labelCol="rating", predictionCol="prediction",
+                               metricName="rmse").evaluate(ratings)
+    assert rec.rating_rmse(ratings).first().rmse == pytest.approx(want)
