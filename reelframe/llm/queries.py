@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, language, toxicity
+from . import contamination, language, packing, secrets, toxicity
 from .text import learning_rows, read_table
 
 
@@ -39,3 +44,37 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.size("leaked_items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "leaked_items").cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known formats, and all spans as text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    ratio = secrets.train_markov(secrets.labelled_strings(docs))
+    found = secrets.find_secrets(docs, ratio, keep=["doc_id"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    count = {kind: F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long")
+             for kind in secrets.KINDS[:3]}
+    return found.select("doc_id", *[n.alias(f"n_{kind}") for kind, n in count.items()],
+                        F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return with_checksums(packing.pack_documents(docs, tokenizer))
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a CRC-32 of their token ids in place of the ids."""
+    @F.pandas_udf("long")
+    def checksum(tokens: pd.Series) -> pd.Series:
+        return tokens.map(lambda ids: zlib.crc32(np.asarray(ids, dtype="<u4").tobytes()))
+
+    return pieces.select("doc_id", "start", "length", checksum("tokens").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
