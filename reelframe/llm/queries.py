@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, language, packing, secrets, toxicity
+from . import contamination, jaccard, language, packing, secrets, toxicity
 from .text import learning_rows, read_table
 
 
@@ -56,9 +56,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     known = F.filter("secrets", lambda s: s["kind"] != "random")
-    count = {kind: F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long")
-             for kind in secrets.KINDS[:3]}
-    return found.select("doc_id", *[n.alias(f"n_{kind}") for kind, n in count.items()],
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secrets.KINDS[:3]),
                         F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
 
@@ -78,3 +80,8 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
     return pieces.select("doc_id", "start", "length", checksum("tokens").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word n-grams."""
+    return jaccard.near_duplicates(read_table(spark, folder, "documents"), size=3, percent=90)
