@@ -137,6 +137,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, that of the smallest ``doc_id``, of each group of near duplicates."""
-    kept = near_duplicates(docs, size, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with one document, that of the smallest ``doc_id``, of each group of near duplicates.
+
+    Rows without a ``doc_id`` stay, and rows that share one stay or go together.
+    """
+    repeats = near_duplicates(docs, size, percent).where("doc_id > component_id").select("doc_id")
+    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, jaccard, language, packing, secrets, toxicity
+from . import contamination, jaccard, language, lines, packing, secrets, toxicity
 from .text import learning_rows, read_table
 
 
@@ -85,3 +85,9 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word n-grams."""
     return jaccard.near_duplicates(read_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of any document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lines.remove_repeated_lines(docs)

@@ -151,15 +151,17 @@ def set_ids(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def compare_groups(sets: DataFrame, groups: DataFrame, schema: str,
-                   compare: Callable[[np.ndarray, list[np.ndarray]], dict[str, np.ndarray]]) -> DataFrame:
+                   compare: Callable[..., dict[str, np.ndarray]], extra: list[str] | None = None) -> DataFrame:
     """Run ``compare`` on the ids and elements of each candidate group.
 
-    ``sets`` has the ``id`` and ``elements`` of each set, maybe more than once.
+    ``sets`` has the ``id`` and ``elements`` of each set, maybe more than once.  Columns of
+    ``groups`` named in ``extra`` are passed on as lists.
 
     A group of more than :data:`GROUP_BYTES` is cut into blocks and ``compare`` sees every two
     blocks together, so it may get the same pair more than once.
     """
-    placed = sets.join(groups, "id").select("id", "elements", F.col("root").alias("part"))
+    extra = extra or []
+    placed = sets.join(groups, "id").select("id", "elements", F.col("root").alias("part"), *extra)
     sizes = placed.groupBy("part").agg(F.sum(F.octet_length("elements")).alias("size"))
     blocks = F.ceil(F.col("size") / (GROUP_BYTES // 2)).cast("int")
     large = saved(sizes.where(F.col("size") > GROUP_BYTES).select("part", blocks.alias("blocks")))
@@ -170,25 +172,28 @@ def compare_groups(sets: DataFrame, groups: DataFrame, schema: str,
         cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                             lambda i: F.greatest(own, i) * F.col("blocks") + F.least(own, i))
         placed = placed.join(F.broadcast(large), "part", "left").select(
-            "id", "elements", "part", F.explode(F.coalesce(cells, F.array(F.lit(0)))).alias("cell"))
+            "id", "elements", "part", *extra, F.explode(F.coalesce(cells, F.array(F.lit(0)))).alias("cell"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, elements = None, [], []
+        key, ids, elements, others = None, [], [], []
 
         def done() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict(compare(np.array(ids, dtype=np.int64), elements))
+            return pa.RecordBatch.from_pydict(
+                compare(np.array(ids, dtype=np.int64), elements, *map(list, zip(*others))))
 
         for batch in batches:
-            columns = [batch.column(n).to_pylist() for n in ("part", "cell", "id", "elements")]
-            for part, cell, number, value in zip(*columns):
+            columns = [batch.column(n).to_pylist() for n in ("part", "cell", "id", "elements", *extra)]
+            for part, cell, number, value, *other in zip(*columns):
                 if (part, cell) == key and number == ids[-1]:
                     continue
                 if (part, cell) != key:
                     if ids:
                         yield done()
-                    key, ids, elements = (part, cell), [], []
+                    key, ids, elements, others = (part, cell), [], [], []
                 ids.append(number)
                 elements.append(np.frombuffer(value, dtype=np.uint64))
+                if extra:
+                    others.append(other)
         if ids:
             yield done()
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import ALNUM, add_columns, hash_words, span_hashes
+from .text import ALNUM, add_columns, hash_words, slices, span_hashes
 
 #: Words that name groups of people; within a set, one may stand for another.
 IDENTITY_TERMS = (
@@ -83,7 +84,7 @@ def _rows(words: list[np.ndarray], vocabulary: np.ndarray) -> tuple[np.ndarray,
 
 
 def fit_words(words: list[np.ndarray], toxic: np.ndarray, max_words: int = 2000,
-              min_texts: int = 5, ridge: float = 2e-5, fairness: float = 1.0,
+              min_texts: int = 3, ridge: float = 2e-5, fairness: float = 1.0,
               steps: int = 600) -> ToxicityModel:
     """Fit the model to texts given as arrays of distinct word hashes."""
     n = len(words)
@@ -166,3 +167,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "text",
         return {"score": score_words(shared.value, _distinct_words(texts))}
 
     return add_columns(docs, "score double", compute, column, keep)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, in the same columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            for first, texts in slices(batch):
+                scores = score_words(shared.value, _distinct_words(texts))
+                yield batch.slice(first, len(texts)).filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
