@@ -233,6 +233,8 @@ def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10,
 
     @F.udf("string")
     def cut(text, leaks):
+        if not leaks:
+            return text
         data = text.encode()
         words = [m.span() for m in _WORD.finditer(data)]
         for span in reversed(leaks):
