@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, jaccard, language, lines, packing, secrets, toxicity
+from . import contamination, jaccard, language, likelihood, lines, packing, secrets, toxicity
 from .text import learning_rows, read_table
 
 
@@ -91,3 +91,11 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of any document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return lines.remove_repeated_lines(docs)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's words are, each given the words on both sides."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    vocabulary = likelihood.count_words(docs)
+    network = likelihood.train_network(docs, vocabulary)
+    return likelihood.score_likelihood(docs, vocabulary, network, keep=["doc_id"])
