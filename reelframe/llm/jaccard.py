@@ -125,7 +125,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
                     names=["id", "elements"])
 
     def compare(ids, elements):
-        return {"a": ids, "b": ids[link_sets(elements, percent)]}
+        sets = [np.frombuffer(e, dtype=np.uint64) for e in elements]
+        return {"a": ids, "b": ids[link_sets(sets, percent)]}
 
     sets = docs.select(F.col(column).alias("text")).mapInArrow(elements_of, "id long, elements binary")
     roots = components(compare_groups(sets, groups, "a long, b long", compare))

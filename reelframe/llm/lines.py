@@ -170,7 +170,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                                                    pa.binary())], names=["id", "elements"])
 
     def compare(ids, elements, keys, numbers):
-        return {"id": ids[later_matches(elements, list(zip(keys, numbers, ids.tolist())), percent)]}
+        sets = [np.frombuffer(e, dtype=np.uint64) for e in elements]
+        return {"id": ids[later_matches(sets, list(zip(keys, numbers, ids.tolist())), percent)]}
 
     similar = compare_groups(text.mapInArrow(tokens_of, "id long, elements binary"), groups, "id long",
                              compare, ["key", "line"]).distinct().withColumn("similar", F.lit(True))

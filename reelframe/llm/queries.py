@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, jaccard, language, likelihood, lines, packing, secrets, toxicity
+from . import contamination, jaccard, language, likelihood, lines, packing, secrets, substrings, toxicity
 from .text import learning_rows, read_table
 
 
@@ -99,3 +99,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = likelihood.count_words(docs)
     network = likelihood.train_network(docs, vocabulary)
     return likelihood.score_likelihood(docs, vocabulary, network, keep=["doc_id"])
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is made of 100-byte strings that occurred before."""
+    kept = substrings.remove_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

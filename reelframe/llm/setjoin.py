@@ -13,6 +13,7 @@ a group, where :func:`compare_groups` hands them to an exact join.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,6 +39,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`saved`, but as Parquet: smaller, and later reads take only what they need."""
+    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def size_classes(largest: int) -> np.ndarray:
     """Lower ends of the size ranges within which sets use the same hash ranges."""
     ends = [1]
@@ -152,7 +160,7 @@ def set_ids(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def compare_groups(sets: DataFrame, groups: DataFrame, schema: str,
                    compare: Callable[..., dict[str, np.ndarray]], extra: list[str] | None = None) -> DataFrame:
-    """Run ``compare`` on the ids and elements of each candidate group.
+    """Run ``compare`` on the ids and elements (bytes) of each candidate group.
 
     ``sets`` has the ``id`` and ``elements`` of each set, maybe more than once.  Columns of
     ``groups`` named in ``extra`` are passed on as lists.
@@ -191,7 +199,7 @@ def compare_groups(sets: DataFrame, groups: DataFrame, schema: str,
                         yield done()
                     key, ids, elements, others = (part, cell), [], [], []
                 ids.append(number)
-                elements.append(np.frombuffer(value, dtype=np.uint64))
+                elements.append(value)
                 if extra:
                     others.append(other)
         if ids:
