@@ -18,16 +18,18 @@ LAST_EXTENSION = r"([^/.][^/]*)\.[^./]*$"
 #: Genre lists are delivered as text of ``{'id': n, 'name': '...'}`` objects.
 GENRE_LIST_TYPE = "array<struct<name:string>>"
 
-#: Stops of the hue rainbow: red, yellow, green, cyan, blue, magenta, red at i/6.
-RAINBOW_STOPS = ["red", "yellow", "green", "cyan", "blue", "magenta", "red"]
-
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def all_digits(c: Column | str) -> Column:
+    """True for text of decimal digits only, however many."""
+    return _c(c).rlike(_DIGITS)
+
+
 def digits_as_long(c: Column | str) -> Column:
     """The text read as an integer when it is all decimal digits, else NULL."""
     c = _c(c)
@@ -100,8 +102,8 @@ def parse_genres(text: Column | str) -> Column:
     its apostrophe.
     """
     t = _c(text)
-    return F.when(t.rlike(r"^\s*\["),
-                  F.from_json(t, GENRE_LIST_TYPE, {"allowSingleQuotes": "true"}))
+    genres = F.from_json(t, GENRE_LIST_TYPE, {"allowSingleQuotes": "true"})
+    return F.when(t.rlike(r"(?s)^\s*\[.*\]\s*\z"), F.filter(genres, lambda g: g.isNotNull()))
 
 
 def valid_rating(rating: Column | str) -> Column:

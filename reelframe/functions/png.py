@@ -67,18 +67,18 @@ def _unfilter(raw: np.ndarray, height: int, row_bytes: int, bpp: int) -> np.ndar
         elif kind == 2:
             cur = (line + prior) & 0xFF
         elif kind in (3, 4):
-            cur = line.copy()
-            for i in range(row_bytes):
-                left = cur[i - bpp] if i >= bpp else 0
-                up = prior[i]
+            above, done = [0] * bpp + prior.tolist(), [0] * bpp
+            for i, value in enumerate(line.tolist()):
+                left, up = done[i], above[i + bpp]
                 if kind == 3:
                     pred = (left + up) >> 1
                 else:
-                    upleft = prior[i - bpp] if i >= bpp else 0
+                    upleft = above[i]
                     p = left + up - upleft
                     pa, pb, pc = abs(p - left), abs(p - up), abs(p - upleft)
                     pred = left if (pa <= pb and pa <= pc) else (up if pb <= pc else upleft)
-                cur[i] = (cur[i] + pred) & 0xFF
+                done.append((value + pred) & 0xFF)
+            cur = np.array(done[bpp:], dtype=np.int32)
         else:
             raise _Bad("unknown filter")
         out[y] = cur
@@ -112,7 +112,7 @@ def summarize_png(data: bytes | None):
         return EMPTY
     try:
         return _summarize(bytes(data))
-    except (_Bad, zlib.error, struct.error, ValueError, IndexError):
+    except (_Bad, zlib.error, struct.error, ValueError, IndexError, OverflowError, MemoryError):
         return UNDECODABLE
 
 
@@ -158,6 +158,9 @@ def _summarize(data: bytes):
             row_bytes = (w * bits_per_pixel + 7) // 8
             sizes.append((w, h, row_bytes))
             need += h * (row_bytes + 1)
+    # Compressed data cannot grow more than about 1,032 times.
+    if need > 1040 * sum(map(len, idat)) + 1040:
+        raise _Bad("size")
     inflater = zlib.decompressobj()
     raw = inflater.decompress(b"".join(idat), need)
     if len(raw) < need:

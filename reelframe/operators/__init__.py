@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators: genres, posters, catalog, ratings, sketches, skew joins."""
+"""DataFrame-to-DataFrame operators: genres, posters, catalog, ratings and sketches."""

@@ -10,6 +10,7 @@ a half-written or empty poster behind.  Every file gets a status row.
 from __future__ import annotations
 
 import os
+import re
 import urllib.request
 import uuid
 from collections.abc import Iterator
@@ -27,8 +28,20 @@ FETCH_STATUS = T.StructType([
 ])
 
 
-def _local_dir(folder: str) -> str:
-    return folder[len("file:"):] if folder.startswith("file:") else folder
+def _mounted_dir(folder: str) -> str:
+    """The folder as a path of the file system that all executors mount."""
+    if folder.startswith("file:"):
+        return "/" + folder[len("file:"):].lstrip("/")
+    if "://" in folder or re.match(r"[a-z][a-z0-9+.-]*:/", folder):
+        raise ValueError(f"posters can only be saved to a mounted folder, not to {folder}")
+    return folder
+
+
+def _target(folder: str, name: str) -> str:
+    """Where file ``name`` belongs; names that lead out of the folder are refused."""
+    if not name or os.path.isabs(name) or ".." in name.split("/"):
+        raise ValueError(f"not a file name: {name!r}")
+    return os.path.join(folder, name)
 
 
 def _download(url: str, target: str, timeout: float) -> int:
@@ -59,18 +72,17 @@ def fetch_posters(to_fetch: DataFrame, cache_dir: str, parallelism: int = 8,
     ``cache_dir`` must be a folder every executor can write (a mounted shared
     file system); status is 'ok' or 'failed'.
     """
-    folder = _local_dir(cache_dir.rstrip("/"))
+    folder = _mounted_dir(cache_dir.rstrip("/"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for name, url in zip(batch["file_name"], batch["url"]):
-                target = os.path.join(folder, name)
                 try:
-                    size = _download(url, target, timeout)
+                    size = _download(url, _target(folder, name), timeout)
                     rows.append((name, url, "ok", size, None))
                 except Exception as exc:
-                    rows.append((name, url, "failed", 0, f"{type(exc).__name__}: {exc}"[:300]))
+                    rows.append((name, url, "failed", 0, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(rows, columns=[f.name for f in FETCH_STATUS.fields])
 
     return to_fetch.repartition(parallelism, "file_name").mapInPandas(run, FETCH_STATUS)

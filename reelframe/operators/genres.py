@@ -62,9 +62,11 @@ def genre_pairs(genres: DataFrame) -> DataFrame:
 
 
 def numeric_genre_pairs(genres: DataFrame) -> DataFrame:
-    """Distinct (movieId, genre) for ids that are all digits, read as integers."""
-    return (genres.where(F.col("genre").isNotNull())
-            .select(digits_as_long("id").alias("movieId"), "genre")
+    """Distinct (movieId, genre) for ids that are all digits, read as integers.
+
+    A genre object without a name counts as a NULL genre of its own.
+    """
+    return (genres.select(digits_as_long("id").alias("movieId"), "genre")
             .where(F.col("movieId").isNotNull())
             .distinct())
 

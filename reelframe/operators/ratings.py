@@ -3,7 +3,7 @@
 The ratings feed is the large fact table, and one movie can hold a tenth of
 it.  Summaries therefore aggregate per movie (with map-side partial
 aggregation) before they meet the metadata, and the joins that must see
-single rows go through :func:`~reelframe.operators.skew.salted_join`.
+single rows are plain joins, whose heavy movies Spark splits at run time.
 """
 
 from __future__ import annotations
@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import (digits_as_int, digits_as_long, fits_int, release_year,
+from ..functions.columns import (all_digits, digits_as_int, digits_as_long, fits_int, release_year,
                                  split_side, valid_rating)
-from .skew import salted_join
 
 EVENT_KEY = ["userId", "movieId", "timestamp"]
 
@@ -80,20 +79,20 @@ def metadata_movie_ids(movies: DataFrame) -> DataFrame:
             .where(F.col("movieKey").isNotNull()))
 
 
-def rated_movies(movies: DataFrame, ratings: DataFrame, **skew) -> DataFrame:
+def rated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """(id, title, userId, movieId, rating, timestamp): ratings joined to their metadata rows.
 
-    Non-numeric ids match nothing; repeated metadata rows multiply.  Heavy
-    movies are salted so the join stays balanced.
+    Non-numeric ids match nothing; repeated metadata rows multiply.  Spark splits heavy
+    movies over several tasks (adaptive skew joins).
     """
-    joined = salted_join(ratings, metadata_movie_ids(movies), "movieId", "movieKey", **skew)
+    joined = ratings.join(metadata_movie_ids(movies), F.col("movieId") == F.col("movieKey"))
     return joined.select("id", "title", "userId", "movieId", "rating", "timestamp")
 
 
-def rated_ratings(movies: DataFrame, ratings: DataFrame, **skew) -> DataFrame:
+def rated_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Ratings rows whose movie is in the metadata (each once, whatever its metadata repeats)."""
     ids = metadata_movie_ids(movies).select("movieKey").distinct()
-    return salted_join(ratings, ids, "movieId", "movieKey", how="left_semi", **skew)
+    return ratings.join(ids, F.col("movieId") == F.col("movieKey"), "left_semi")
 
 
 def metadata_multiplicity(movies: DataFrame) -> DataFrame:
@@ -131,20 +130,20 @@ def rating_histogram(movies: DataFrame, ratings: DataFrame, bins: int = 11,
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
-def distinct_rating_users(movies: DataFrame, ratings: DataFrame, **skew) -> DataFrame:
+def distinct_rating_users(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """(userId): users with a rating of a movie in the metadata."""
-    return rated_ratings(movies, ratings, **skew).select("userId").distinct()
+    return rated_ratings(movies, ratings).select("userId").distinct()
 
 
-def recommendation_users(movies: DataFrame, ratings: DataFrame, n: int = 3, **skew) -> DataFrame:
+def recommendation_users(movies: DataFrame, ratings: DataFrame, n: int = 3) -> DataFrame:
     """(userId): the n smallest user ids with a joined rating."""
-    return distinct_rating_users(movies, ratings, **skew).orderBy("userId").limit(n)
+    return distinct_rating_users(movies, ratings).orderBy("userId").limit(n)
 
 
 def rating_split(movies: DataFrame, ratings: DataFrame, seed: int = 42,
-                 train: float = 0.75, **skew) -> DataFrame:
+                 train: float = 0.75) -> DataFrame:
     """(userId, movieId, side) for every distinct rated pair."""
-    pairs = rated_ratings(movies, ratings, **skew).select("userId", "movieId").distinct()
+    pairs = rated_ratings(movies, ratings).select("userId", "movieId").distinct()
     key = F.concat_ws(":", F.col("userId").cast("string"), F.col("movieId").cast("string"))
     return pairs.withColumn("side", split_side(key, seed, train))
 
@@ -200,7 +199,7 @@ def rating_id_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("hit"), F.col("k"))), F.lit(0)).cast("bigint").alias("n_matched"),
         F.count(F.when(F.col("hit").isNull(), F.lit(1))).alias("n_movies_unmatched"))
-    bad = (movies.where(digits_as_long("id").isNull())
+    bad = (movies.where(~all_digits("id"))
            .select(F.count_distinct("id")).scalar())
     return totals.select("n_rows", "n_matched",
                          (F.col("n_rows") - F.col("n_matched")).alias("n_unmatched"),
@@ -220,12 +219,11 @@ def movie_year_rating_summary(movies: DataFrame, latest: DataFrame) -> DataFrame
                  (F.sum("s") / F.sum("k")).alias("mean_rating")))
 
 
-def genre_rating_summary(pairs: DataFrame, latest: DataFrame, **skew) -> DataFrame:
+def genre_rating_summary(pairs: DataFrame, latest: DataFrame) -> DataFrame:
     """(genre, n_ratings, n_users, n_movies, mean_rating) over current ratings.
 
     Counts and sums are taken per movie before the genre join; only the
-    distinct-user count needs (user, movie) rows, and those go through the
-    salted join.
+    distinct-user count needs (user, movie) rows.
     """
     per_movie = latest.groupBy("movieId").agg(F.count(F.lit(1)).alias("k"),
                                               F.sum("rating").alias("s"))
@@ -233,24 +231,20 @@ def genre_rating_summary(pairs: DataFrame, latest: DataFrame, **skew) -> DataFra
                 .agg(F.sum("k").alias("n_ratings"),
                      F.count(F.lit(1)).alias("n_movies"),
                      (F.sum("s") / F.sum("k")).alias("mean_rating")))
-    users = (salted_join(latest.select("userId", "movieId"), pairs.withColumnRenamed("movieId", "pairKey"),
-                         "movieId", "pairKey", **skew)
+    users = (latest.select("userId", "movieId").join(pairs, "movieId")
              .select("genre", "userId").distinct()
              .groupBy("genre").agg(F.count(F.lit(1)).alias("n_users")))
-    return by_genre.join(users, "genre").select(
+    return by_genre.join(users.withColumnRenamed("genre", "_genre"),
+                         F.col("genre").eqNullSafe(F.col("_genre"))).select(
         "genre", "n_ratings", "n_users", "n_movies", "mean_rating")
 
 
-def user_genre_affinity(pairs: DataFrame, latest: DataFrame, **skew) -> DataFrame:
+def user_genre_affinity(pairs: DataFrame, latest: DataFrame) -> DataFrame:
     """(userId, genre, n, mean_rating, share) of each user's current ratings."""
-    joined = salted_join(latest.select("userId", "movieId", "rating"),
-                         pairs.withColumnRenamed("movieId", "pairKey"),
-                         "movieId", "pairKey", **skew)
+    joined = latest.select("userId", "movieId", "rating").join(pairs, "movieId")
     per_genre = joined.groupBy("userId", "genre").agg(F.count(F.lit(1)).alias("n"),
                                                       F.avg("rating").alias("mean_rating"))
-    genred = pairs.select(F.col("movieId").alias("pairKey")).distinct()
-    per_user = (salted_join(latest.select("userId", "movieId"), genred, "movieId", "pairKey",
-                            how="left_semi", **skew)
+    per_user = (latest.select("userId", "movieId").join(pairs, "movieId", "left_semi")
                 .groupBy("userId").agg(F.count(F.lit(1)).alias("total")))
     return per_genre.join(per_user, "userId").select(
         "userId", "genre", "n", "mean_rating", (F.col("n") / F.col("total")).alias("share"))

@@ -12,6 +12,7 @@ from ..operators import posters as pos
 from ..session import checkpoint_root, output_dir
 from ..sources.tables import read_metadata, read_poster_files, read_ratings, table_path
 from ..sources.text import write_table
+from ..streaming.sink import current_table
 
 log = logging.getLogger("reelframe")
 
@@ -21,6 +22,11 @@ def out_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{output_dir(spark, root)}/{name}"
 
 
+def stream_path(spark: SparkSession, root: str, name: str, source: str) -> str:
+    """Where table ``name``, streamed from the files under ``source``, is kept."""
+    return current_table(spark, source, out_path(spark, root, name))
+
+
 def materialize(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as table ``name`` (replacing any earlier version) and read it back.
 

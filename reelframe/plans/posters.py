@@ -39,7 +39,7 @@ def poster_sync(spark: SparkSession, root: str, base_url: str = pos.DEFAULT_BASE
 
 def poster_stats_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Poster stats kept current from the cache listing read as a stream."""
-    table = c.out_path(spark, root, "poster_stats_stream")
+    table = c.stream_path(spark, root, "poster_stats_stream", c.poster_files_path(root))
     return stream_poster_stats(spark, c.movies(spark, root), c.poster_files_path(root), table)
 
 

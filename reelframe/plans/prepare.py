@@ -65,7 +65,7 @@ def ratings_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     The feed is processed incrementally: files already merged are skipped on
     a rerun, so applying the same input again leaves the table unchanged.
     """
-    table = c.out_path(spark, root, "ratings_latest")
+    table = c.stream_path(spark, root, "ratings_latest", c.ratings_path(root))
     return stream_latest(spark, c.ratings_path(root), table)
 
 

@@ -17,31 +17,31 @@ from .prepare import VALID_EVENTS_SQL
 def ratings_stream_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Half-star histogram of joined ratings, kept current as ratings stream in."""
     return rs.stream_histogram(spark, c.movies(spark, root), c.ratings_path(root),
-                               c.out_path(spark, root, "stream_histogram"))
+                               c.stream_path(spark, root, "stream_histogram", c.ratings_path(root)))
 
 
 def ratings_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events, users and mean rating per UTC day, late rows in their own day."""
     return rs.stream_daily_counts(spark, c.ratings_path(root),
-                                  c.out_path(spark, root, "stream_daily_counts"))
+                                  c.stream_path(spark, root, "stream_daily_counts", c.ratings_path(root)))
 
 
 def ratings_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """Each user's current rating per movie, upserted from the stream."""
     return rs.stream_latest(spark, c.ratings_path(root),
-                            c.out_path(spark, root, "stream_latest"))
+                            c.stream_path(spark, root, "stream_latest", c.ratings_path(root)))
 
 
 def ratings_stream_movie_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running events, users and mean rating per movie."""
     return rs.stream_movie_counts(spark, c.ratings_path(root),
-                                  c.out_path(spark, root, "stream_movie_counts"))
+                                  c.stream_path(spark, root, "stream_movie_counts", c.ratings_path(root)))
 
 
 def ratings_stream_sessions(spark: SparkSession, root: str, gap: int = 1800) -> DataFrame:
     """Rating sessions per user, split by more than ``gap`` seconds of inactivity."""
     return rs.stream_sessions(spark, c.ratings_path(root),
-                              c.out_path(spark, root, "stream_sessions"), gap)
+                              c.stream_path(spark, root, "stream_sessions", c.ratings_path(root)), gap)
 
 
 # DuckDB statements of the streaming jobs' final tables, over the raw tables.

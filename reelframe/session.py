@@ -14,7 +14,6 @@ made up when the session runs in local mode and no folder is configured.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -75,8 +74,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, source_root: str) -> str:
     """Folder for the tables derived from the inputs under ``source_root``.
 
-    Kept under the checkpoint folder, one subfolder per input root, so jobs
-    over different inputs never overwrite each other's tables.
+    One subfolder per input root of the folder that ``spark.checkpoint.dir`` names, so jobs over
+    different inputs never overwrite each other's tables, and a later session finds them again.
     """
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/reelframe/{tag}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_root)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    tag = hashlib.sha1(system.makeQualified(path).toString().encode()).hexdigest()[:12]
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
+    return f"{base.rstrip('/')}/reelframe/{tag}"

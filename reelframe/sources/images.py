@@ -45,7 +45,6 @@ decode_summary = _decode_summary.asNondeterministic()
 def read_poster_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List a poster cache folder with Spark's ``binaryFile`` source."""
     return (spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.*")
             .option("recursiveFileLookup", "true")
             .load(folder))
 

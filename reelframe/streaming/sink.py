@@ -33,7 +33,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def stream_files(spark: SparkSession, schema: T.StructType, path: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream; a single file is watched in its folder."""
-    reader = spark.readStream.schema(schema)
+    # Restored files keep old times; none may age out of the stream.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     hpath, fs = _fs(spark, path)
@@ -43,6 +44,35 @@ def stream_files(spark: SparkSession, schema: T.StructType, path: str,
     return reader.parquet(path)
 
 
+def current_table(spark: SparkSession, source: str, table: str) -> str:
+    """Folder of the table that streams from ``source``, under ``table``.
+
+    A stream reads each file once, by name.  The files seen are noted with their length and
+    modification time; when one of them has changed or gone, the table starts anew in another
+    folder, so a replaced delivery counts.
+    """
+    hpath, fs = _fs(spark, source)
+    files = {}
+    if fs.exists(hpath):
+        found = fs.listFiles(hpath, True)
+        while found.hasNext():
+            f = found.next()
+            files[f.getPath().toString()] = (f.getLen(), f.getModificationTime())
+    seen = f"{table.rstrip('/')}/files"
+    number, noted = 0, {}
+    if path_exists(spark, f"{seen}/_SUCCESS"):
+        rows = spark.read.parquet(seen).collect()
+        number = max((r.number for r in rows), default=0)
+        noted = {r.path: (r.length, r.modified) for r in rows}
+    if any(files.get(path) != stamp for path, stamp in noted.items()):
+        number += 1
+    if files != noted:
+        spark.createDataFrame([(number, p, *stamp) for p, stamp in files.items()],
+                              "number int, path string, length long, modified long"
+                              ).write.mode("overwrite").parquet(seen)
+    return f"{table.rstrip('/')}/version={number}"
+
+
 def checkpoint_location(table: str) -> str:
     return f"{table.rstrip('/')}/_checkpoint"
 
@@ -55,7 +85,8 @@ def write_partial(df: DataFrame, table: str, batch_id: int) -> None:
 def read_partials(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All partials written so far, with their ``batch`` number."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    if not path_exists(spark, table):
+    hpath, fs = _fs(spark, f"{table.rstrip('/')}/batch=*")
+    if not fs.globStatus(hpath):
         return spark.createDataFrame([], full)
     return (spark.read.schema(full).option("basePath", table)
             .option("pathGlobFilter", "*.parquet").parquet(f"{table.rstrip('/')}/batch=*"))
@@ -79,9 +110,3 @@ def run_to_end(stream: DataFrame, table: str,
     query = writer.start()
     query.awaitTermination()
     return query
-
-
-def merged(spark: SparkSession, table: str, schema: T.StructType,
-           merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Current view of the table: ``merge`` applied to all partials written so far."""
-    return merge(read_partials(spark, table, schema))

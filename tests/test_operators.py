@@ -13,7 +13,6 @@ from reelframe.operators import catalog as cat
 from reelframe.operators import genres as gen
 from reelframe.operators import posters as pos
 from reelframe.operators import ratings as rat
-from reelframe.operators.skew import heavy_keys, salted_join
 
 MOVIES = [
     ("1", "First", "1995-10-30", "/a.png", "[{'name': 'Comedy'}]"),
@@ -95,19 +94,24 @@ def test_histogram_edges(spark):
     assert hist == [2, 1, 0, 0, 0, 0, 0, 0, 0, 0, 3]
 
 
-@pytest.mark.parametrize("how", ["inner", "left_semi"])
-def test_salted_join_equals_plain_join(spark, how):
-    # one key holds a third of the rows, as a blockbuster movie would
-    big = spark.createDataFrame(
-        [(i, 77 if i % 3 == 0 else i % 50, float(i)) for i in range(3000)],
-        "uid long, movieId long, v double")
-    small = spark.createDataFrame(
-        [(k, f"m{k}") for k in range(0, 80, 2)] + [(77, "hot"), (77, "hot-again")],
-        "movieKey long, title string")
-    plain = big.join(small, big.movieId == small.movieKey, how)
-    salted = salted_join(big, small, "movieId", "movieKey", how=how, salts=7)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
-    assert [r.movieId for r in heavy_keys(big, "movieId", 0.1).collect()] == [77]
+def test_heavy_movie_is_split_at_run_time(spark):
+    # one movie holds half of the rows; broadcast joins are off so that the shuffle shows
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        ratings = spark.range(0, 400_000, 1, 8).selectExpr(
+            "id as userId", "if(id % 2 = 0, 77, id % 5000) as movieId", "3.0D as rating", "id as timestamp")
+        movies = spark.range(5000).selectExpr("cast(id as string) as id", "'t' as title")
+        joined = rat.rated_movies(movies, ratings)
+        assert len(joined.collect()) == 400_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_latest_rating_ignores_arrival_order_and_invalid(spark):
