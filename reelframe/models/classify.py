@@ -78,3 +78,15 @@ def prediction_share(predictions: DataFrame) -> DataFrame:
     total = predictions.select(F.count(F.lit(1))).scalar()
     return (predictions.groupBy("predictionLabel").agg(F.count(F.lit(1)).alias("count"))
             .withColumn("pctPredicted", F.col("count") * 100.0 / total))
+
+
+def confusion_matrix(predictions: DataFrame, labels: list[str]) -> DataFrame:
+    """(genre, predictionLabel, n, n_genre, pct) for every ordered pair of ``labels``."""
+    spark = predictions.sparkSession
+    pairs = spark.createDataFrame([(a, b) for a in labels for b in labels],
+                                  "genre string, predictionLabel string")
+    counts = predictions.groupBy("genre", "predictionLabel").agg(F.count(F.lit(1)).alias("n"))
+    full = pairs.join(counts, ["genre", "predictionLabel"], "left").fillna(0, ["n"])
+    total = F.sum("n").over(Window.partitionBy("genre"))
+    return full.select("genre", "predictionLabel", "n", total.alias("n_genre"),
+                       F.try_divide(F.col("n") * 100.0, total).alias("pct"))

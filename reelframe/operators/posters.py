@@ -96,3 +96,26 @@ def posters_to_fetch(movies: DataFrame, files: DataFrame,
               .agg(F.min("poster_path").alias("poster_path")))
     missing = listed.join(cached_file_names(files).distinct(), "file_name", "left_anti")
     return missing.select("file_name", poster_url("poster_path", base_url).alias("url"))
+
+
+def repeated_failures(attempts: DataFrame, min_runs: int = 2) -> DataFrame:
+    """Posters whose download failed in at least ``min_runs`` runs, with the last error.
+
+    A run failed for a file when it has a 'failed' attempt and no 'ok' one.  ``resolved`` tells
+    whether the file arrived after its last failure.
+    """
+    failed, ok = F.col("status") == "failed", F.col("status") == "ok"
+    runs = attempts.groupBy("file_name", "run_id").agg(
+        F.min(F.when(failed, F.col("attempted_at"))).alias("first"),
+        F.max(F.when(failed, F.struct("attempted_at", "error"))).alias("last"),
+        F.max(F.when(ok, F.col("attempted_at"))).alias("arrived"))
+    lost = F.col("last").isNotNull() & F.col("arrived").isNull()
+    files = runs.groupBy("file_name").agg(
+        F.count(F.when(lost, 1)).alias("n_failed_runs"),
+        F.min(F.when(lost, F.col("first"))).alias("first_failed_at"),
+        F.max(F.when(lost, F.col("last"))).alias("last"),
+        F.max("arrived").alias("arrived"))
+    return files.where(F.col("n_failed_runs") >= min_runs).select(
+        "file_name", "n_failed_runs", "first_failed_at", F.col("last.attempted_at").alias("last_failed_at"),
+        F.col("last.error").alias("last_error"),
+        F.coalesce(F.col("arrived") > F.col("last.attempted_at"), F.lit(False)).alias("resolved"))

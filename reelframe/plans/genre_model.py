@@ -27,12 +27,22 @@ def genre_label_index(spark: SparkSession, root: str) -> DataFrame:
     return cls.genre_label_index(c.training_set(spark, root))
 
 
-def genre_classification(spark: SparkSession, root: str) -> DataFrame:
-    """Forest predictions of the held-out movies' primary genres."""
+def _classified(spark: SparkSession, root: str):
     training = _training(spark, root)
     model = cls.fit_genre_forest(training)
     model.write().overwrite().save(c.out_path(spark, root, "genre_forest_model"))
-    return cls.classify_held_out(model, training)
+    return model, cls.classify_held_out(model, training)
+
+
+def genre_classification(spark: SparkSession, root: str) -> DataFrame:
+    """Forest predictions of the held-out movies' primary genres."""
+    return _classified(spark, root)[1]
+
+
+def genre_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Which genres the forest mistakes for which, on the held-out movies."""
+    model, predictions = _classified(spark, root)
+    return cls.confusion_matrix(predictions, list(model.stages[0].labels))
 
 
 def genre_classifier_accuracy(spark: SparkSession, root: str) -> DataFrame:

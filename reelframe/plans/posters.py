@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import posters as pos
 from ..operators.fetch import fetch_posters
 from ..sources.images import read_poster_folder
-from ..sources.tables import POSTER_FILES_SCHEMA
+from ..sources.tables import POSTER_FILES_SCHEMA, read_table
 from ..streaming.poster_stream import stream_poster_stats
 from ..streaming.sink import path_exists
 from . import common as c
@@ -85,3 +85,25 @@ WITH listed AS (
 )
 SELECT l.file_name, 'https://posters.example.org/w92' || l.poster_path AS url
 FROM listed l WHERE l.file_name NOT IN (SELECT file_name FROM cached)"""
+
+
+def poster_sync_failures(spark: SparkSession, root: str, min_runs: int = 2) -> DataFrame:
+    """Posters that failed in several fetch runs, to tell dead links from passing trouble."""
+    return pos.repeated_failures(read_table(spark, root, "poster_fetch_status"), min_runs)
+
+
+POSTER_SYNC_FAILURES_SQL = """
+WITH failed_runs AS (
+  SELECT file_name, run_id FROM poster_fetch_status GROUP BY file_name, run_id
+  HAVING count(*) FILTER (status = 'failed') > 0 AND count(*) FILTER (status = 'ok') = 0),
+failures AS (
+  SELECT s.* FROM poster_fetch_status s JOIN failed_runs r ON s.file_name = r.file_name AND s.run_id = r.run_id
+  WHERE s.status = 'failed'),
+files AS (
+  SELECT file_name, count(DISTINCT run_id) AS n_failed_runs, min(attempted_at) AS first_failed_at,
+         max(attempted_at) AS last_failed_at FROM failures GROUP BY file_name HAVING count(DISTINCT run_id) >= 2)
+SELECT f.file_name, f.n_failed_runs, f.first_failed_at, f.last_failed_at,
+       (SELECT max(error) FROM failures e WHERE e.file_name = f.file_name AND e.attempted_at = f.last_failed_at) AS last_error,
+       EXISTS (SELECT 1 FROM poster_fetch_status o WHERE o.file_name = f.file_name AND o.status = 'ok'
+               AND o.attempted_at > f.last_failed_at) AS resolved
+FROM files f"""

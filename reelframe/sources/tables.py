@@ -44,7 +44,17 @@ POSTER_FILES_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+FETCH_HISTORY_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("n_bytes", T.LongType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("attempted_at", T.TimestampType()),
+])
+
 SCHEMAS = {
+    "poster_fetch_status": FETCH_HISTORY_SCHEMA,
     "movies_metadata": METADATA_SCHEMA,
     "ratings": RATINGS_SCHEMA,
     "poster_files": POSTER_FILES_SCHEMA,

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["movies_metadata", "ratings", "poster_files"]
+TABLES = ["movies_metadata", "ratings", "poster_files", "poster_fetch_status"]
 
 
 def duck_rows(root: str, sql: str):

@@ -88,3 +88,13 @@ def test_metrics_match_mllib_evaluators(spark, root):
     want = RegressionEvaluator(labelCol="rating", predictionCol="prediction",
                                metricName="rmse").evaluate(ratings)
     assert rec.rating_rmse(ratings).first().rmse == pytest.approx(want)
+
+
+def test_confusion_matrix_counts_every_pair(spark):
+    from reelframe.models import classify as cls
+    rows = [("Drama", "Drama"), ("Drama", "Comedy"), ("Drama", "Drama")]
+    found = cls.confusion_matrix(spark.createDataFrame(rows, "genre string, predictionLabel string"),
+                                      ["Drama", "Comedy"])
+    assert {tuple(r) for r in found.collect()} == {
+        ("Drama", "Drama", 2, 3, 200 / 3), ("Drama", "Comedy", 1, 3, 100 / 3),
+        ("Comedy", "Drama", 0, 0, None), ("Comedy", "Comedy", 0, 0, None)}
