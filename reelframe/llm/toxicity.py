@@ -32,7 +32,7 @@ IDENTITY_TERMS = (
 THRESHOLD = 0.3
 
 #: Labelled documents used for the fit at most.
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 6_000
 
 
 class ToxicityModel(NamedTuple):
@@ -47,28 +47,30 @@ class ToxicityModel(NamedTuple):
 _STEM_BYTES = 4
 
 
-def _distinct_words(texts: list[bytes]) -> list[np.ndarray]:
-    """For each text, the distinct hashes of its words and of their stems."""
+def _words_and_stems(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words beside those of their stems, and where each text's words begin."""
     found = hash_words(texts, ALNUM)
     stems = span_hashes(found.prefix, found.starts,
                         np.minimum(found.ends, found.starts + _STEM_BYTES)) ^ np.uint64(1)
-    both = np.stack([found.hashes, stems], axis=1)
-    return [np.unique(both[a:b]) for a, b in zip(found.bounds[:-1], found.bounds[1:])]
+    return np.stack([found.hashes, stems], axis=1), found.bounds
+
+
+def _distinct_words(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, the distinct hashes of its words and of their stems."""
+    both, bounds = _words_and_stems(texts)
+    return [np.unique(both[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 def _swapped(words: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Texts that name a group, and each again with the next group of its set instead."""
     plain, other = [], []
     for group in IDENTITY_TERMS:
-        terms = hash_words([" ".join(group).encode()], ALNUM).hashes
-        following = np.roll(terms, -1)
-        order = np.argsort(terms)
-        for text in words:
-            at = order[np.searchsorted(terms, text, sorter=order).clip(max=len(terms) - 1)]
-            named = terms[at] == text
-            if named.any():
-                plain.append(text)
-                other.append(np.unique(np.where(named, following[at], text)))
+        terms = _words_and_stems([" ".join(group).encode()])[0]
+        for term, following in zip(terms, np.roll(terms, -1, axis=0)):
+            for text in words:
+                if text[np.searchsorted(text, term[0]).clip(max=len(text) - 1)] == term[0] if len(text) else False:
+                    plain.append(text)
+                    other.append(np.union1d(text[~np.isin(text, term)], following))
     return plain, other
 
 
@@ -99,7 +101,7 @@ def fit_words(words: list[np.ndarray], toxic: np.ndarray, max_words: int = 2000,
     surprise[count < min_texts] = 0
     chosen = np.argsort(-np.abs(surprise), kind="stable")[:max_words]
     chosen = chosen[np.abs(surprise[chosen]) > 3]
-    identity = [hash_words([t.encode()], ALNUM).hashes for group in IDENTITY_TERMS for t in group]
+    identity = [_words_and_stems([" ".join(group).encode()])[0].ravel() for group in IDENTITY_TERMS]
     vocabulary = np.unique(np.concatenate([flat[chosen], *identity]))
 
     row, col = _rows(words, vocabulary)
@@ -109,18 +111,24 @@ def fit_words(words: list[np.ndarray], toxic: np.ndarray, max_words: int = 2000,
     size, pairs = len(vocabulary), max(1, len(plain))
 
     weights, bias = np.zeros(size), float(np.log((share + 1e-3) / (1 - share + 1e-3)))
-    ahead_w, ahead_b = weights, bias
-    curvature = np.bincount(col, minlength=size) / n * 0.25 * 8 + ridge + 4 * fairness * (
+    ahead_w, ahead_b, since, least = weights, bias, 0, np.inf
+    curvature = np.bincount(col, minlength=size) / n * 0.25 * 8 + ridge + 8 * fairness * (
         np.bincount(col_a, minlength=size) + np.bincount(col_b, minlength=size)) / pairs + 1e-3
-    for step in range(steps):  # accelerated gradient descent
+    for _ in range(steps):  # accelerated gradient descent
         z = np.bincount(row, ahead_w[col], n) + ahead_b
         error = 1 / (1 + np.exp(-z)) - toxic
         gradient = np.bincount(col, error[row], size) / n + ridge * ahead_w
         change = np.bincount(row_a, ahead_w[col_a], pairs) - np.bincount(row_b, ahead_w[col_b], pairs)
         gradient += 2 * fairness / pairs * (
             np.bincount(col_a, change[row_a], size) - np.bincount(col_b, change[row_b], size))
+        loss = (np.logaddexp(0, z) - toxic * z).mean() + fairness * (change ** 2).sum() / pairs
+        if loss > 1.02 * least:  # too fast: go on from the last sure place in smaller steps
+            curvature = curvature * 1.5
+            ahead_w, ahead_b, since, least = weights, bias, 0, np.inf
+            continue
+        least, since = min(least, loss), since + 1
         new_w, new_b = ahead_w - gradient / curvature, ahead_b - error.mean()
-        speed = step / (step + 3)
+        speed = since / (since + 3)
         ahead_w, ahead_b = new_w + speed * (new_w - weights), new_b + speed * (new_b - bias)
         weights, bias = new_w, new_b
     return ToxicityModel(vocabulary, weights, bias)
