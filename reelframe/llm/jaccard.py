@@ -107,7 +107,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
 
     signed = saved(add_columns(docs.select(F.col(key).cast("long").alias("key"), F.col(column).alias("text")),
                                "n_shingles long, id long, signatures array<long>", describe, keep=["key"]))
-    groups = candidate_groups(signed)
+    groups = candidate_groups(signed.select("id", F.explode("signatures").alias("signature")))
     wanted = docs.sparkSession.sparkContext.broadcast(id_filter(groups))
 
     def elements_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

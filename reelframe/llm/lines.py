@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .setjoin import candidate_groups, compare_groups, id_filter, passes, saved, set_ids
-from .text import NOT_SPACE, hash_words, mix, slices
+from .setjoin import candidate_groups, compare_groups, id_filter, passes, set_ids, stored
+from .text import NOT_SPACE, hash_words, mix, shingle_hashes, slices
 
 #: Words in a token.  Shorter lines are too common to count as repeats.
 TOKEN_WORDS = 5
 
 _BUCKETS = 1 << 16
+_TOKEN_BITS = 44
+_CLASS_BITS = 6
 
 
 def line_tokens(texts: list[bytes], size: int = TOKEN_WORDS) -> tuple[np.ndarray, np.ndarray, list[int]]:
@@ -36,19 +38,24 @@ def line_tokens(texts: list[bytes], size: int = TOKEN_WORDS) -> tuple[np.ndarray
     words = hash_words(lines, NOT_SPACE)
     if len(words.hashes) < size:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), counts
-    total = np.zeros(len(words.hashes) - size + 1, dtype=np.uint64)
-    for i in range(size):
-        total = mix(total + words.hashes[i:len(total) + i])
+    total = shingle_hashes(words.hashes, size)
     owner = np.repeat(np.arange(len(lines)), np.diff(words.bounds))
     whole = owner[:len(total)] == owner[size - 1:]
-    owner, total = owner[:len(total)][whole], total[whole]
-    order = np.lexsort((total, owner))
-    owner, total = owner[order], total[order]
+    owner, total = _sorted(owner[:len(total)][whole], total[whole] >> np.uint64(64 - _TOKEN_BITS))
     new = np.ones(len(owner), dtype=bool)
     new[1:] = (owner[1:] != owner[:-1]) | (total[1:] != total[:-1])
     return owner[new], total[new], counts
 
 
+def _sorted(owner: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs sorted by owner, then value; values have :data:`_TOKEN_BITS` bits."""
+    if len(owner) and int(owner[-1]) >> (64 - _TOKEN_BITS):  # a text of more than a million lines
+        order = np.lexsort((value, owner))
+        return owner[order], value[order]
+    both = np.sort(owner.astype(np.uint64) << np.uint64(_TOKEN_BITS) | value)
+    return (both >> np.uint64(_TOKEN_BITS)).astype(np.int64), both & np.uint64((1 << _TOKEN_BITS) - 1)
+
+
 def _grouped(owner: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lines that have tokens, the number of tokens of each and the id of each set."""
     firsts = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -128,29 +135,42 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                      pa.array((line - (ends - counts)[text]).astype(np.int32)), pa.array(ids)],
                     names=["row", "key", "line", "id"])
 
-    lines = saved(docs.mapInArrow(number, "row long, key long, line int, id long"))
-    counts = spark.sparkContext.broadcast(token_counts(docs))
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lines = stored(docs.mapInArrow(number, "row long, key long, line int, id long"))
+    # How often tokens like it occur, in powers of two; rare tokens come first in a line.
+    rarity = spark.sparkContext.broadcast(np.log2(token_counts(docs) + 1).astype(np.uint64))
+
+    def prefixes(texts: list[bytes], seen: set[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Rarest tokens of each line not ``seen`` before: (set id, token)."""
+        owner, tokens, _ = line_tokens(texts)
+        _, sizes, ids = _grouped(owner, tokens)
+        common = rarity.value[(tokens & np.uint64(_BUCKETS - 1)).astype(np.int64)]
+        _, ordered = _sorted(owner, common << np.uint64(_TOKEN_BITS - _CLASS_BITS) | tokens >> np.uint64(_CLASS_BITS))
+        rank = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        fresh = np.array([i not in seen for i in ids.tolist()], dtype=bool)
+        seen.update(ids.tolist())
+        chosen = (rank < np.repeat(sizes - (sizes * percent + 99) // 100 + 1, sizes)) & np.repeat(fresh, sizes)
+        return np.repeat(ids, sizes)[chosen], mix(ordered[chosen]).view(np.int64)
+
+    def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for _, texts in slices(batch):
-                owner, tokens, _ = line_tokens(texts)
-                _, sizes, ids = _grouped(owner, tokens)
-                rarity = counts.value[(tokens & np.uint64(_BUCKETS - 1)).astype(np.int64)]
-                tokens = tokens[np.lexsort((tokens, rarity, owner))]
-                rank = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                prefix = sizes - (sizes * percent + 99) // 100 + 1
-                fresh = np.array([i not in seen for i in ids.tolist()], dtype=bool)
-                seen.update(ids.tolist())
-                chosen = (rank < np.repeat(prefix, sizes)) & np.repeat(fresh, sizes)
-                bounds = np.concatenate([[0], np.cumsum(prefix[fresh])]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[fresh]), pa.ListArray.from_arrays(bounds, tokens[chosen].view(np.int64))],
-                    names=["id", "signatures"])
+                yield pa.RecordBatch.from_arrays([pa.array(prefixes(texts, seen)[1])], names=["id"])
 
     text = docs.select("text")
-    groups = candidate_groups(saved(text.mapInArrow(sign, "id long, signatures array<long>")))
+    shared = text.mapInArrow(signatures, "id long").groupBy("id").count().where("count > 1")
+    known = spark.sparkContext.broadcast(id_filter(shared))
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, texts in slices(batch):
+                ids, found = prefixes(texts, seen)
+                keep = passes(known.value, found)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(found[keep])],
+                                                 names=["id", "signature"])
+
+    groups = candidate_groups(stored(text.mapInArrow(signed, "id long, signature long")))
     first = lines.groupBy("id").agg(F.min(F.struct("key", "line", "row")).alias("first"),
                                     F.count("*").alias("n"))
     groups = groups.join(first, "id").select("id", "root", "first.key", "first.line")

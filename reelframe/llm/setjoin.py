@@ -120,13 +120,12 @@ def components(links: DataFrame) -> DataFrame:
     raise RuntimeError("links did not settle")
 
 
-def candidate_groups(signed: DataFrame) -> DataFrame:
+def candidate_groups(rows: DataFrame) -> DataFrame:
     """Rows (id, root) that put every similar pair of sets together.
 
-    ``signed`` has the ``id`` and ``signatures`` of each set; equal sets share an id.  Sets
-    without a candidate partner are left out.
+    ``rows`` has the ``id`` of a set and one ``signature`` of it each; equal sets share an id.
+    Sets without a candidate partner are left out.
     """
-    rows = signed.select("id", F.explode("signatures").alias("signature"))
     shared = (rows.groupBy("signature").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").select("signature", "first"))
     links = rows.join(shared, "signature").where("id > first")
