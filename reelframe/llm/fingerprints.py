@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Samples in a fingerprint: more give a closer estimate and cost as much more time.
-SAMPLES = 32
+SAMPLES = 24
 
 #: Documents in one range when neighbours are looked up.
 _RANGE_ROWS = 10_000
@@ -34,11 +34,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def weighted_terms(text: Column) -> Column:
     """Distinct terms of a text as array<struct<term long, weight double>>.
 
-    Words are what white space separates, A-Z lower-cased.  A text of one word has that word as
-    its only term; an empty text has none.
+    Words are what white space separates.  A text of one word has that word as its only term; an
+    empty text has none.
     """
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.filter(F.split(lower, r"\s+"), lambda w: w != "")
+    words = F.array_remove(F.split(text, r"\s+"), "")
 
     def pairs(words):
         hashes = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
@@ -57,16 +56,18 @@ def weighted_terms(text: Column) -> Column:
 
 
 def _sample(k: int) -> str:
-    """SQL for the draw of ``term`` in sample ``k``: its value and identity, packed so that the least wins."""
-    hashes = [f"xxhash64(term, {3 * k + i})" for i in range(3)]
-    (a, b), (c, d), (beta, _) = [
-        (f"((({h} & {_MASK}) + 0.5D) / {1 << 32}D)", f"((shiftrightunsigned({h}, 32) + 0.5D) / {1 << 32}D)")
-        for h in hashes]
+    """SQL for the draw of ``term`` in sample ``k``: its value and identity, packed so that the least wins.
+
+    Without a weight it is null.
+    """
+    first, second = f"xxhash64(term, {2 * k})", f"xxhash64(term, {2 * k + 1})"
+    a, b, beta = [f"(((shiftrightunsigned({first}, {at}) & {(1 << 21) - 1}) + 0.5D) / {1 << 21}D)" for at in (0, 21, 42)]
+    c, d = [f"(((shiftrightunsigned({second}, {at}) & {_MASK}) + 0.5D) / {1 << 32}D)" for at in (0, 32)]
     rate = f"(-ln({a} * {b}))"  # gamma(2, 1), as is the number whose log follows
     level = f"floor(ln(weight) / {rate} + {beta})"
     value = f"ln(-ln({c} * {d})) - {rate} * ({level} - {beta}) - {rate}"
     return (f"shiftleft(cast(({value} + 64) * {1 << 24} as bigint), 32) "
-            f"| (xxhash64(term, {level}) & {_MASK})")
+            f"| ((term ^ shiftleft({level}, 8)) & {_MASK})")
 
 
 def fingerprints(texts: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def fingerprints(texts: DataFrame) -> DataFrame:
     keys = [c for c in texts.columns if c != "text"]
     terms = texts.select(*keys, F.inline_outer(weighted_terms(F.col("text"))))
     drawn = terms.groupBy(*keys).agg(
-        *[F.expr(f"min(if(term is null, null, {_sample(k)})) as _{k}") for k in range(SAMPLES)])
+        *[F.expr(f"min({_sample(k)}) as _{k}") for k in range(SAMPLES)])
     samples = F.expr(f"array({', '.join(f'_{k} & {_MASK}' for k in range(SAMPLES))})")
     return drawn.select(*keys, F.when(F.col("_0").isNotNull(), samples).alias("samples"))
 
