@@ -212,6 +212,21 @@ def test_likelihood_prefers_word_order(spark, odd_docs, no_docs):
     assert likelihood.score_likelihood(no_docs, empty, likelihood.train_network(no_docs, empty)).count() == 0
 
 
+def test_likelihood_tells_rare_words_apart(spark):
+    frequent = [f"w{i}" for i in range(1100)]
+    rows = [" ".join(frequent * 9)] * 2 + ["seldom " * 9 + "scarce " * 6] + [words(400, s) for s in range(20)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    vocabulary = likelihood.count_words(docs)
+    assert len(vocabulary.words) > len(frequent)
+    network = likelihood.train_network(docs, vocabulary)
+    # all but the frequent words are made up for the test: two known ones, one spelled like others, one like none
+    texts = [f"w1 w2 {w} w3 w4" for w in ("seldom", "scarce", "abcabdj", "zqxvkqz")]
+    both = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.log_likelihood for r in likelihood.score_likelihood(both, vocabulary, network).collect()}
+    assert len(set(found.values())) == 4
+    assert found[2] > found[3] + 5
+
+
 def test_fingerprints_estimate_similarity(spark):
     texts = [words(200, 9), words(150, 9) + " " + words(50, 10), words(200, 11), "", "one", "one"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
