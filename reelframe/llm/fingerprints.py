@@ -1,11 +1,12 @@
 """Fingerprints of documents whose agreement estimates how alike the documents are.
 
 A text's terms are its pairs of neighbouring words, weighted by how often they
-occur.  For each of a fixed number of samples, every weighted term draws a
-value from gamma-distributed numbers that depend on the term alone, and the
-term with the least value is the sample (consistent weighted sampling).  Two
-texts get the same sample with a chance equal to the generalised Jaccard
-similarity of their weighted terms.
+occur.  A term that occurs n times stands for n elements: its first occurrence,
+its second and so on.  Every element is hashed once, into one of as many bins as
+there are samples, and the least hash of each bin is a sample.  An empty bin
+takes the sample of another one, chosen by the numbers of both bins.  Two texts
+get the same sample with a chance equal to the generalised Jaccard similarity
+of their weighted terms.
 
 Everything here is a column expression, so Spark compiles and runs it itself.
 """
@@ -17,8 +18,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Samples in a fingerprint: more give a closer estimate and cost as much more time.
-SAMPLES = 24
+_BIN_BITS = 7
+
+#: Samples in a fingerprint; the standard error of a likeness is at most 0.5 / sqrt(SAMPLES), about 0.04.
+SAMPLES = 1 << _BIN_BITS
 
 #: Documents in one range when neighbours are looked up.
 _RANGE_ROWS = 10_000
@@ -31,8 +34,12 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def weighted_terms(text: Column) -> Column:
-    """Distinct terms of a text as array<struct<term long, weight double>>.
+def _bin(element: Column) -> Column:
+    return F.shiftrightunsigned(element, 64 - _BIN_BITS).cast("int")
+
+
+def candidates(text: Column) -> Column:
+    """Hashes of a text's elements, without those that can't be the least of their bin.
 
     Words are what white space separates.  A text of one word has that word as its only term; an
     empty text has none.
@@ -43,44 +50,45 @@ def weighted_terms(text: Column) -> Column:
         hashes = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
         return F.sort_array(F.slice(hashes, 1, F.greatest(F.size(words) - 1, F.least(F.size(words), F.lit(1)))))
 
+    def useful(terms):  # the first of each bin, and all that occur more than once
+        return F.filter(terms, lambda t, i: (i == 0) | (_bin(t) != _bin(F.get(terms, i - 1)))
+                        | (t == F.get(terms, i - 1)) | (t == F.get(terms, i + 1)))
+
     def starts(terms):  # where each distinct term begins among the sorted ones
         return F.filter(F.transform(terms, lambda t, i: F.when((i == 0) | (t != F.get(terms, i - 1)), i)),
                         lambda i: i.isNotNull())
 
-    def counted(terms, starts):
-        return F.transform(starts, lambda s, j: F.struct(
-            F.get(terms, s).alias("term"),
-            (F.coalesce(F.get(starts, j + 1), F.size(terms)) - s).cast("double").alias("weight")))
+    def numbered(terms, starts):
+        return F.flatten(F.transform(starts, lambda s, j: F.transform(
+            F.slice(terms, s + 1, F.coalesce(F.get(starts, j + 1), F.size(terms)) - s),
+            lambda t, k: F.when(k == 0, t).otherwise(F.xxhash64(t, k)))))
 
-    return _let(_let(words, pairs), lambda terms: _let(starts(terms), lambda s: counted(terms, s)))
+    return _let(_let(_let(words, pairs), useful), lambda terms: _let(starts(terms), lambda s: numbered(terms, s)))
 
 
-def _sample(k: int) -> str:
-    """SQL for the draw of ``term`` in sample ``k``: its value and identity, packed so that the least wins.
+def fingerprint(text: Column) -> Column:
+    """Fingerprint of a text: an array<int> of samples, null for a text without terms."""
+    def least(elements):
+        return F.filter(elements, lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(elements, i - 1))))
 
-    Without a weight it is null.
-    """
-    first, second = f"xxhash64(term, {2 * k})", f"xxhash64(term, {2 * k + 1})"
-    a, b, beta = [f"(((shiftrightunsigned({first}, {at}) & {(1 << 21) - 1}) + 0.5D) / {1 << 21}D)" for at in (0, 21, 42)]
-    c, d = [f"(((shiftrightunsigned({second}, {at}) & {_MASK}) + 0.5D) / {1 << 32}D)" for at in (0, 32)]
-    rate = f"(-ln({a} * {b}))"  # gamma(2, 1), as is the number whose log follows
-    level = f"floor(ln(weight) / {rate} + {beta})"
-    value = f"ln(-ln({c} * {d})) - {rate} * ({level} - {beta}) - {rate}"
-    return (f"shiftleft(cast(({value} + 64) * {1 << 24} as bigint), 32) "
-            f"| ((term ^ shiftleft({level}, 8)) & {_MASK})")
+    def samples(found, bins):
+        def borrowed(k):
+            return F.array_min(F.transform(found, lambda x: F.xxhash64(_bin(x), k).bitwiseAND(~_MASK)
+                                           .bitwiseOR(x.bitwiseAND(_MASK))))
 
+        def sample(k):
+            own = F.get(found, F.nullif(F.array_position(bins, k), F.lit(0).cast("long")).cast("int") - 1)
+            return F.shiftright(F.shiftleft(F.coalesce(own, borrowed(k)), 32), 32).cast("int")
 
-def fingerprints(texts: DataFrame) -> DataFrame:
-    """Fingerprint of each row's ``text``: an array of samples, null for a text without terms.
+        return F.when(F.size(found) > 0, F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), sample))
+
+    return _let(_let(F.sort_array(candidates(text)), least),
+                lambda found: _let(F.transform(found, _bin), lambda bins: samples(found, bins)))
 
-    The other columns identify a row and are returned with ``samples``.
-    """
-    keys = [c for c in texts.columns if c != "text"]
-    terms = texts.select(*keys, F.inline_outer(weighted_terms(F.col("text"))))
-    drawn = terms.groupBy(*keys).agg(
-        *[F.expr(f"min({_sample(k)}) as _{k}") for k in range(SAMPLES)])
-    samples = F.expr(f"array({', '.join(f'_{k} & {_MASK}' for k in range(SAMPLES))})")
-    return drawn.select(*keys, F.when(F.col("_0").isNotNull(), samples).alias("samples"))
+
+def fingerprints(texts: DataFrame) -> DataFrame:
+    """``texts`` with the fingerprint of each row's ``text`` as ``samples`` in its place."""
+    return texts.select(*[c for c in texts.columns if c != "text"], fingerprint(F.col("text")).alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -91,11 +99,13 @@ def likeness(a: Column, b: Column) -> Column:
 
 def as_text(samples: Column) -> Column:
     """A fingerprint as hex digits, empty for a text without terms."""
-    return F.coalesce(F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s), 8, "0")), ""), F.lit(""))
+    return F.coalesce(F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s.cast("long").bitwiseAND(_MASK)), 8, "0")), ""), F.lit(""))
 
 
 def with_next(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` (key, text) with the key and text of the next row by ``key``, the first after the last.
+    """``docs`` with all columns of the next row by ``key``, the first after the last.
+
+    Their names begin with ``next_``; the next key is ``next_key``.
 
     Rows are sorted within ranges of keys.  The first row of each range is also sent to the range
     before it, so no range has to see another one.
@@ -114,5 +124,6 @@ def with_next(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     sent = placed.join(F.broadcast(earlier), "_range").select(
         *docs.columns, F.inline(F.when(F.col(key) == F.col("_first"), F.array(own, guest)).otherwise(F.array(own))))
     order = Window.partitionBy("range").orderBy("guest", key)
-    return (sent.withColumn("next_key", F.lead(key).over(order)).withColumn("next_text", F.lead("text").over(order))
+    following = [F.lead(c).over(order).alias("next_key" if c == key else f"next_{c}") for c in docs.columns]
+    return (sent.select("*", *following)
             .where(~F.col("guest")).drop("range", "guest"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import contamination, fingerprints, jaccard, language, likelihood, lines, packing, secrets, substrings, toxicity
-from .setjoin import saved
 from .text import learning_rows, read_table
 
 
@@ -114,17 +113,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     Their agreement shows what the fingerprints make of a known change and of a chance neighbour.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = saved(fingerprints.fingerprints(docs).withColumnRenamed("samples", "own"))
     size = F.length("text")
     taken = F.floor(size / 4).cast("int")
-    edited = fingerprints.with_next(docs).select(
-        "doc_id", F.col("next_key").alias("next_id"), size.cast("long").alias("n_chars"),
+    edited = fingerprints.with_next(docs.withColumn("own", fingerprints.fingerprint(F.col("text")))).select(
+        "doc_id", "own", "next_own", size.cast("long").alias("n_chars"),
         F.concat(F.substring("text", F.lit(1), size - taken), F.substring("next_text", F.lit(1), taken)).alias("text"))
-    changed = fingerprints.fingerprints(edited.withColumn("edited_sha256", F.sha2(F.col("text").cast("binary"), 256)))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
-    found = changed.join(own, "doc_id").join(following, "next_id")
+    found = fingerprints.fingerprints(edited.withColumn("edited_sha256", F.sha2(F.col("text").cast("binary"), 256)))
     return found.select(
         "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(F.col("own")).alias("fingerprint"),
         fingerprints.as_text(F.col("samples")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("own"), F.col("samples")).alias("near_edited"),
-        fingerprints.likeness(F.col("own"), F.col("following")).alias("near_next"))
+        fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"))

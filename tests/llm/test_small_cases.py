@@ -244,6 +244,21 @@ def test_fingerprints_estimate_similarity(spark):
     assert following == {i: (i + 1) % len(texts) for i in range(len(texts))}
 
 
+def test_fingerprints_are_close_to_the_true_similarity(spark):
+    texts = []
+    for seed in range(40):
+        base = words(300, seed).split() + ["again", "and"] * 20
+        texts += [" ".join(base), " ".join(base[:260] + words(20, 100 + seed).split() + base[280:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = {r.doc_id: r.samples for r in fingerprints.fingerprints(docs).collect()}
+    errors = []
+    for i in range(0, len(texts), 2):
+        a, b = (Counter(zip(t.split(), t.split()[1:])) for t in texts[i:i + 2])
+        errors.append(np.mean([x == y for x, y in zip(prints[i], prints[i + 1])])
+                      - sum((a & b).values()) / sum((a | b).values()))
+    assert abs(np.mean(errors)) < 0.02 and np.std(errors) < 0.05
+
+
 def test_words_are_hashed_by_content():
     found = hash_words([b"Ab, cd", b"", b"cd ab"], ALNUM)
     assert found.bounds.tolist() == [0, 2, 2, 4]
