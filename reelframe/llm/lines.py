@@ -1,6 +1,7 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
-A line's tokens are its runs of five words.  The exact join of similar token
+A line's tokens are its runs of five words; a shorter line is one token as a
+whole.  The exact join of similar token
 sets orders tokens by rarity and indexes only as many of the rarest as any
 similar line has to share one of.  Lines that meet in the index are compared
 if their lengths and the places of the shared token leave room for enough
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from .setjoin import candidate_groups, compare_groups, id_filter, passes, set_ids, stored
 from .text import NOT_SPACE, hash_words, mix, shingle_hashes, slices
 
-#: Words in a token.  Shorter lines are too common to count as repeats.
+#: Words in a token.  A line of fewer words is a token of its own.
 TOKEN_WORDS = 5
 
 _BUCKETS = 1 << 16
@@ -36,12 +37,20 @@ def line_tokens(texts: list[bytes], size: int = TOKEN_WORDS) -> tuple[np.ndarray
         lines += parts
         counts.append(len(parts))
     words = hash_words(lines, NOT_SPACE)
-    if len(words.hashes) < size:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), counts
-    total = shingle_hashes(words.hashes, size)
-    owner = np.repeat(np.arange(len(lines)), np.diff(words.bounds))
-    whole = owner[:len(total)] == owner[size - 1:]
-    owner, total = _sorted(owner[:len(total)][whole], total[whole] >> np.uint64(64 - _TOKEN_BITS))
+    lengths = np.diff(words.bounds)
+    owners, totals = [], []
+    if len(words.hashes) >= size:
+        total = shingle_hashes(words.hashes, size)
+        owner = np.repeat(np.arange(len(lines)), lengths)
+        whole = owner[:len(total)] == owner[size - 1:]
+        owners.append(owner[:len(total)][whole])
+        totals.append(total[whole])
+    for n in range(1, size):
+        short = np.flatnonzero(lengths == n)
+        own = words.hashes[(words.bounds[short][:, None] + np.arange(n)).ravel()]
+        owners.append(short)
+        totals.append(shingle_hashes(own, n)[::n])
+    owner, total = _sorted(np.concatenate(owners), np.concatenate(totals) >> np.uint64(64 - _TOKEN_BITS))
     new = np.ones(len(owner), dtype=bool)
     new[1:] = (owner[1:] != owner[:-1]) | (total[1:] != total[:-1])
     return owner[new], total[new], counts
@@ -49,7 +58,7 @@ def line_tokens(texts: list[bytes], size: int = TOKEN_WORDS) -> tuple[np.ndarray
 
 def _sorted(owner: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs sorted by owner, then value; values have :data:`_TOKEN_BITS` bits."""
-    if len(owner) and int(owner[-1]) >> (64 - _TOKEN_BITS):  # a text of more than a million lines
+    if len(owner) and int(owner.max()) >> (64 - _TOKEN_BITS):  # a text of more than a million lines
         order = np.lexsort((value, owner))
         return owner[order], value[order]
     both = np.sort(owner.astype(np.uint64) << np.uint64(_TOKEN_BITS) | value)
@@ -207,7 +216,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id
 
     A line goes if a line before it, by ``key`` (an integer) and place in the text, has the same
     tokens or a Jaccard similarity of ``percent`` / 100 of the token sets.  Lines of fewer than
-    five words stay, and so do rows repeated in full.  A null text stays null.
+    five words go only if all their words are the same.  Blank lines stay, and so do rows repeated
+    in full.  A null text stays null.
     """
     row = F.xxhash64(F.col(key), F.col(column))
     numbered = docs.select(row.alias("row"), F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("key"),

@@ -70,6 +70,13 @@ def test_repeated_lines(odd_docs, no_docs):
     assert lines.remove_repeated_lines(no_docs).count() == 0
 
 
+def test_short_repeated_lines(spark):
+    texts = ["Read more\n\n数据处理和语言模型训练\nRead", "Read  more\nRead less\n\n数据处理和语言模型训练", "a b c d\nRead\na b c d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in lines.remove_repeated_lines(docs).collect()}
+    assert found == {0: (texts[0], 0), 1: ("Read less\n", 2), 2: ("a b c d", 2)}
+
+
 def test_later_matches_equal_all_pairs():
     pick = np.random.default_rng(3)
     for _ in range(30):
