@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import contamination, fingerprints, jaccard, language, likelihood, lines, packing, secrets, substrings, toxicity
+from . import (contamination, fingerprints, jaccard, language, likelihood, lines, neighbours, packing, secrets,
+               substrings, toxicity)
 from .text import learning_rows, read_table
 
 
@@ -124,3 +125,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.as_text(F.col("samples")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("own"), F.col("samples")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all vectors for every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
