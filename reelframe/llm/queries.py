@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (contamination, fingerprints, jaccard, language, likelihood, lines, neighbours, packing, secrets,
+from . import (contamination, fingerprints, jaccard, language, likelihood, lines, neighbours, packing, phrases, secrets,
                substrings, toxicity)
 from .text import learning_rows, read_table
 
@@ -131,3 +131,8 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all vectors for every twentieth one."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, folder, "documents").select("text", "lang"))
