@@ -150,7 +150,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
 
     rows = usable(vectors)
     total = rows.agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width")).first()
-    asked = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = usable(queries).repartition(shuffle_partitions(spark), "id").groupBy("id").agg(F.min("vector").alias("vector"))
     if not total.n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     width = max(total.width, longest(asked, "vector"))
@@ -207,7 +207,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
                      batch.column("vector").take(rows_of), pa.array(floors, pa.float64())],
                     names=["cell", "id", "vector", "floor"])
 
-    visiting = asked.repartition(shuffle_partitions(spark), "id").mapInArrow(walk, f"cell long, id long, vector {kind}, floor double")
+    visiting = asked.mapInArrow(walk, f"cell long, id long, vector {kind}, floor double")
 
     def prepare(table: pa.Table):
         ids, held = table["id"].to_numpy(), doubles(table["vector"].combine_chunks())
