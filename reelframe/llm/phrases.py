@@ -22,7 +22,7 @@ from .text import mix, prefix_hashes, slices, span_hashes
 from .vectors import shuffle_partitions
 
 #: Bytes of text that are cut into suffixes at once; equal suffixes among them travel as one.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 3 << 20
 #: Suffixes that a group may hold, and the number of groups at least and at most.
 GROUP_SUFFIXES, LEAST_GROUPS, MOST_GROUPS = 1 << 21, 64, 1 << 14
 #: Bits of the largest filter of frequent words; beyond it more rare words pass, which costs only time.
