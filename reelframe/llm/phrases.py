@@ -166,84 +166,98 @@ def _is_in(hashes: np.ndarray, listed: np.ndarray) -> np.ndarray:
     return listed[np.minimum(np.searchsorted(listed, hashes), len(listed) - 1)] == hashes
 
 
-GROUPED = ("lang string, part long, words array<string>, codes array<int>, lengths array<byte>, "
-           "routes array<byte>, counts array<int>")
+def _lists(values, sizes: np.ndarray) -> pa.Array:
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), values)
+
+
+def _packed(row: pa.RecordBatch) -> bytes:
+    """One row, compressed; sorted codes take a fraction of their size."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(row)
+    return sink.getvalue().to_pybytes()
 
 
 def group_suffixes(docs: DataFrame, frequent, heavy, groups: int, depth: int) -> DataFrame:
-    """Suffixes of every stretch of text, one row per group with words listed once.
+    """Suffixes of every stretch of text, a row (``lang``, ``part``, ``suffixes``) per group.
 
-    A beginning of fewer words than ``routes`` says is heavy, so its suffixes lie in several groups.
+    ``suffixes`` packs lists: the group's ``words``, and for each suffix its length, how often it occurs,
+    its route and, in the list of each level, the number of its word there.  A beginning of fewer words
+    than the route says is heavy, so its suffixes lie in several groups.
     """
-    def lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
-        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, kind))
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, tokens in _by_language(batches):
             found = read_suffixes(tokens, frequent.value, depth)
             if not len(found.starts):
                 continue
-            whole, first, counts = np.unique(found.prefixes[-1], return_index=True, return_counts=True)
+            _, first, counts = np.unique(found.prefixes[-1], return_index=True, return_counts=True)
             lengths = found.lengths[first]
-            route, part = np.ones(len(first), dtype=np.int64), found.prefixes[0][first].copy()
+            route, part = np.ones(len(first), dtype=np.int8), found.prefixes[0][first].copy()
             for i in range(1, depth):
                 deeper = (route == i) & _is_in(part, heavy.value)
                 part[deeper] = found.prefixes[i][first][deeper]  # of a shorter suffix: all of it, as before
                 route[deeper] += 1
             part = (part >> np.uint64(20)).astype(np.int64) % groups
-            order = np.argsort(part, kind="stable")
-            part, lengths, route, counts = part[order], lengths[order], route[order], counts[order]
-            begin = np.cumsum(lengths) - lengths
-            codes = tokens.codes[np.repeat(found.starts[first][order] - begin, lengths) + np.arange(lengths.sum())]
-            # Each group lists its words once: number the pairs of group and word.
-            pair, local = np.unique(np.repeat(part, lengths) << 32 | codes, return_inverse=True)
+            order = np.lexsort((found.prefixes[1][first], found.prefixes[0][first], part))
+            starts, part, lengths = found.starts[first][order], part[order], lengths[order]
             ids, rows = np.unique(part, return_counts=True)
+            levels = [np.flatnonzero(lengths > i) for i in range(depth)]
+            # Each group lists its words once: number the pairs of group and word.
+            pair, local = np.unique(np.concatenate([part[at] << 32 | tokens.codes[starts[at] + i]
+                                                    for i, at in enumerate(levels)]), return_inverse=True)
             edges = np.searchsorted(pair, ids << 32)
             sizes = np.diff(np.append(edges, len(pair)))
-            in_codes = np.add.reduceat(lengths, np.cumsum(rows) - rows)
-            words = tokens.words.take(pa.array(pair & 0xFFFFFFFF)).cast(pa.string())
-            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            small = np.uint16 if sizes.max() <= 1 << 16 else np.uint32
+            columns = {"words": _lists(tokens.words.take(pa.array(pair & 0xFFFFFFFF)), sizes),
+                       "length": _lists(pa.array(lengths.astype(np.int8)), rows),
+                       "count": _lists(pa.array(counts[order].astype(np.int32)), rows),
+                       "route": _lists(pa.array(route[order]), rows)}
+            for i, (at, codes) in enumerate(zip(levels, np.split(local, np.cumsum([len(x) for x in levels])[:-1]))):
+                home = np.searchsorted(ids, part[at])
+                columns[f"level{i + 1}"] = _lists(pa.array((codes - edges[home]).astype(small)),
+                                                  np.bincount(home, minlength=len(ids)))
+            table = pa.RecordBatch.from_pydict(columns)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([language] * len(ids), pa.string()), pa.array(ids),
-                 pa.ListArray.from_arrays(pa.array(ends), words),
-                 lists(local - np.repeat(edges, in_codes), in_codes, pa.int32()), lists(lengths, rows, pa.int8()),
-                 lists(route, rows, pa.int8()), lists(counts, rows, pa.int32())],
-                names=["lang", "part", "words", "codes", "lengths", "routes", "counts"])
+                 pa.array([_packed(table.slice(i, 1)) for i in range(len(ids))], pa.binary())],
+                names=["lang", "part", "suffixes"])
 
-    return docs.mapInArrow(deal, GROUPED)
+    return docs.mapInArrow(deal, "lang string, part long, suffixes binary")
 
 
-def count_phrases(suffixes: pa.Table, least: int, depth: int) -> list[tuple[str, int, int]]:
+def count_phrases(packed: list[bytes], least: int, depth: int) -> list[tuple[str, int, int]]:
     """(phrase, words, count) of a group's suffixes, from a subtree built one word deeper at a time.
 
     Only branches that reach ``least`` grow on.  A heavy beginning lies in several groups; it is
     returned with the part of its count that is here, however small.
     """
-    column = {n: suffixes[n].combine_chunks() for n in ("words", "codes", "lengths", "routes", "counts")}
-    flat = {n: c.flatten() for n, c in column.items()}
-    listed = flat["words"].dictionary_encode()
-    base = np.repeat(column["words"].offsets.to_numpy()[:-1] - column["words"].offsets[0].as_py(),
-                     np.diff(column["codes"].offsets.to_numpy()))
-    codes = listed.indices.to_numpy()[flat["codes"].to_numpy() + base]
-    lengths, routes, counts = (flat[n].to_numpy().astype(np.int64) for n in ("lengths", "routes", "counts"))
-    starts = np.cumsum(lengths) - lengths
+    stretches = [pa.ipc.open_stream(p).read_all() for p in packed]
+
+    def column(name: str) -> list[pa.Array]:
+        return [s[name].combine_chunks().flatten() for s in stretches]
+
+    words = column("words")
+    bases = np.cumsum([0, *map(len, words)])
+    listed = pa.concat_arrays(words).dictionary_encode()
+    number_of, names = listed.indices.to_numpy(), listed.dictionary
+    lengths, routes, counts = (np.concatenate([x.to_numpy() for x in column(n)]) for n in ("length", "route", "count"))
     row, node, texts, out = np.arange(len(lengths)), np.zeros(len(lengths), dtype=np.int64), [""], []
     for level in range(1, depth + 1):
+        codes = np.concatenate([number_of[x.to_numpy().astype(np.int64) + base]
+                                for x, base in zip(column(f"level{level}"), bases)])
+        place = np.cumsum(lengths >= level) - 1
         longer = lengths[row] >= level
         row, node = row[longer], node[longer]
-        branches, first, at = np.unique(node << 32 | codes[starts[row] + level - 1], return_index=True,
-                                        return_inverse=True)
+        branches, first, at = np.unique(node << 32 | codes[place[row]], return_index=True, return_inverse=True)
         totals = np.bincount(at, weights=counts[row], minlength=len(branches)).astype(np.int64)
-        shared = routes[row[first]] > level
-        grown = (totals >= least) | shared
-        words = listed.dictionary.take(pa.array(branches[grown] & 0xFFFFFFFF)).to_pylist()
+        grown = (totals >= least) | (routes[row[first]] > level)
+        last = names.take(pa.array(branches[grown] & 0xFFFFFFFF)).cast(pa.string()).to_pylist()
         texts = [f"{texts[parent]} {word}" if level > 1 else word
-                 for parent, word in zip((branches[grown] >> 32).tolist(), words)]
+                 for parent, word in zip((branches[grown] >> 32).tolist(), last)]
         if level > 1:
             out += zip(texts, [level] * len(texts), totals[grown].tolist())
-        number = np.cumsum(grown) - 1
-        row, node = row[grown[at]], number[at][grown[at]]
+        row, node = row[grown[at]], (np.cumsum(grown) - 1)[at][grown[at]]
     return out
 
 
@@ -266,20 +280,19 @@ def frequent_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> tup
         key, held = None, []
 
         def done() -> pa.RecordBatch:
-            found = count_phrases(pa.Table.from_batches(held), least, longest)
+            found = count_phrases(held, least, longest)
             phrases, sizes, counts = map(list, zip(*found)) if found else ([], [], [])
             return pa.RecordBatch.from_arrays(
                 [pa.array([key[0]] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
                  pa.array(sizes, pa.int32()), pa.array(counts, pa.int64())], names=["lang", "phrase", "words", "f"])
 
         for batch in batches:
-            keys = list(zip(batch.column("lang").to_pylist(), batch.column("part").to_pylist()))
-            for i, now in enumerate(keys):
-                if now != key:
+            for language, part, packed in zip(*(batch.column(n).to_pylist() for n in ("lang", "part", "suffixes"))):
+                if (language, part) != key:
                     if held:
                         yield done()
-                    key, held = now, []
-                held.append(batch.slice(i, 1))
+                    key, held = (language, part), []
+                held.append(packed)
         if held:
             yield done()
 
