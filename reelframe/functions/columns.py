@@ -102,8 +102,10 @@ def parse_genres(text: Column | str) -> Column:
     its apostrophe.
     """
     t = _c(text)
-    genres = F.from_json(t, GENRE_LIST_TYPE, {"allowSingleQuotes": "true"})
-    return F.when(t.rlike(r"(?s)^\s*\[.*\]\s*\z"), F.filter(genres, lambda g: g.isNotNull()))
+    # The parser ignores what follows a list, but not between the fields of an object.
+    whole = F.from_json(F.concat(F.lit('{"list":'), t, F.lit(',"end":true}')),
+                        f"struct<list: {GENRE_LIST_TYPE}, end: boolean>", {"allowSingleQuotes": "true"})
+    return F.when(t.rlike(r"^\s*\[") & whole["end"], F.filter(whole["list"], lambda g: g.isNotNull()))
 
 
 def valid_rating(rating: Column | str) -> Column:

@@ -2,8 +2,8 @@
 
 Poster files arrive as bytes in a table, so they are decoded inside Spark
 tasks.  The decoder keeps to the PNG specification with zlib and NumPy and
-returns only the image's status, channel count, size and per-channel sums;
-the means and HSV are then computed by Spark expressions.
+returns only the image's status, channel count, size and either per-channel
+sums, from which Spark expressions compute means and HSV, or pixels per hue.
 
 Channel counts follow the decoded image: greyscale 1, greyscale with alpha 2,
 RGB 3, RGBA 4, and a palette 3 unless its transparency table makes some
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,8 +29,8 @@ SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 ADAM7 = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4),
          (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 
-EMPTY = ("empty", None, None, None, None, None, None)
-UNDECODABLE = ("undecodable", None, None, None, None, None, None)
+EMPTY = ("empty", None, None, None)
+UNDECODABLE = ("undecodable", None, None, None)
 
 
 class _Bad(Exception):
@@ -50,40 +52,41 @@ def _chunks(data: bytes):
             return
 
 
+def _predict(kind: np.ndarray, left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    """What each filter adds to a byte, from its neighbours already restored."""
+    to_left, to_up = up - corner, left - corner
+    to_corner = abs(to_left + to_up)
+    to_left, to_up = abs(to_left), abs(to_up)
+    paeth = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+    return np.choose(kind, [np.zeros_like(left), left, up, (left + up) >> 1, paeth])
+
+
 def _unfilter(raw: np.ndarray, height: int, row_bytes: int, bpp: int) -> np.ndarray:
-    """Undo the per-row filters of one (sub-)image; returns height x row_bytes bytes."""
-    out = np.zeros((height, row_bytes), dtype=np.uint8)
-    prior = np.zeros(row_bytes, dtype=np.int32)
-    stride = row_bytes + 1
-    for y in range(height):
-        kind = int(raw[y * stride])
-        line = raw[y * stride + 1:(y + 1) * stride].astype(np.int32)
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            cur = np.cumsum(line.reshape(-1, bpp) if row_bytes % bpp == 0
-                            else np.pad(line, (0, bpp - row_bytes % bpp)).reshape(-1, bpp),
-                            axis=0).reshape(-1)[:row_bytes] & 0xFF
-        elif kind == 2:
-            cur = (line + prior) & 0xFF
-        elif kind in (3, 4):
-            above, done = [0] * bpp + prior.tolist(), [0] * bpp
-            for i, value in enumerate(line.tolist()):
-                left, up = done[i], above[i + bpp]
-                if kind == 3:
-                    pred = (left + up) >> 1
-                else:
-                    upleft = above[i]
-                    p = left + up - upleft
-                    pa, pb, pc = abs(p - left), abs(p - up), abs(p - upleft)
-                    pred = left if (pa <= pb and pa <= pc) else (up if pb <= pc else upleft)
-                done.append((value + pred) & 0xFF)
-            cur = np.array(done[bpp:], dtype=np.int32)
-        else:
-            raise _Bad("unknown filter")
-        out[y] = cur
-        prior = cur
-    return out
+    """Undo the row filters of images of one size at once: images x height x row bytes.
+
+    A byte needs those to its left and above, so all bytes of a diagonal, in every image, are restored
+    in one step.
+    """
+    lines = raw.reshape(-1, height, row_bytes + 1)
+    kinds = lines[:, :, 0].astype(np.int64)
+    if kinds.max() > 4:
+        raise _Bad("unknown filter")
+    if not kinds.any():
+        return lines[:, :, 1:]
+    # Pixel by pixel, with the bytes of all images side by side.
+    count, width = len(lines), -(-row_bytes // bpp)
+    data = np.zeros((count, height, width * bpp), dtype=np.int16)
+    data[:, :, :row_bytes] = lines[:, :, 1:]
+    data = np.ascontiguousarray(data.reshape(count, height, width, bpp).transpose(1, 2, 0, 3)).reshape(height, width, -1)
+    kinds = np.repeat(kinds.T, bpp, axis=1)
+    done = np.zeros((height + 1, width + 1, count * bpp), dtype=np.int16)
+    for step in range(height + width - 1):
+        y = np.arange(max(0, step - width + 1), min(height, step + 1))
+        x = step - y
+        added = _predict(kinds[y], done[y + 1, x], done[y, x + 1], done[y, x])
+        done[y + 1, x + 1] = (data[y, x] + added) & 0xFF
+    pixels = done[1:, 1:].astype(np.uint8).reshape(height, width, count, bpp).transpose(2, 0, 1, 3)
+    return pixels.reshape(count, height, -1)[:, :, :row_bytes]
 
 
 def _samples(rows: np.ndarray, width: int, depth: int, per_pixel: int) -> np.ndarray:
@@ -102,21 +105,20 @@ def _samples(rows: np.ndarray, width: int, depth: int, per_pixel: int) -> np.nda
     return values.reshape(-1, per_pixel).astype(np.int64)
 
 
-def summarize_png(data: bytes | None):
-    """(status, channels, width, height, sum_r, sum_g, sum_b) of one file.
+class Picture(NamedTuple):
+    """What a file holds; ``parts`` are its (interlaced) pixel grids, still filtered."""
 
-    status is 'empty', 'undecodable', 'not_rgb' or 'ok'; size and channels
-    are set whenever the file decodes, the sums only when status is 'ok'.
-    """
-    if data is None or len(data) == 0:
-        return EMPTY
-    try:
-        return _summarize(bytes(data))
-    except (_Bad, zlib.error, struct.error, ValueError, IndexError, OverflowError, MemoryError):
-        return UNDECODABLE
+    channels: int
+    width: int
+    height: int
+    depth: int
+    per_pixel: int
+    palette: np.ndarray | None
+    parts: list[tuple[int, int, int, np.ndarray]]  # width, height, bytes of a row, data
 
 
-def _summarize(data: bytes):
+def _inflate(data: bytes) -> Picture:
+    """Check a file's headers and unpack its pixel data."""
     if not data.startswith(SIGNATURE):
         raise _Bad("signature")
     header = None
@@ -145,24 +147,19 @@ def _summarize(data: bytes):
     if colour == 3 and palette is None:
         raise _Bad("palette")
 
-    per_pixel = SAMPLES[colour]
-    bits_per_pixel = per_pixel * depth
-    bpp = max(1, bits_per_pixel // 8)
+    bits_per_pixel = SAMPLES[colour] * depth
     passes = ADAM7 if interlace == 1 else [(0, 0, 1, 1)]
     sizes = []
-    need = 0
     for x0, y0, dx, dy in passes:
         w = (width - x0 + dx - 1) // dx if width > x0 else 0
         h = (height - y0 + dy - 1) // dy if height > y0 else 0
         if w and h:
-            row_bytes = (w * bits_per_pixel + 7) // 8
-            sizes.append((w, h, row_bytes))
-            need += h * (row_bytes + 1)
+            sizes.append((w, h, (w * bits_per_pixel + 7) // 8))
+    need = sum(h * (row_bytes + 1) for _, h, row_bytes in sizes)
     # Compressed data cannot grow more than about 1,032 times.
     if need > 1040 * sum(map(len, idat)) + 1040:
         raise _Bad("size")
-    inflater = zlib.decompressobj()
-    raw = inflater.decompress(b"".join(idat), need)
+    raw = zlib.decompressobj().decompress(b"".join(idat), need)
     if len(raw) < need:
         raise _Bad("truncated")
     raw = np.frombuffer(raw, dtype=np.uint8)
@@ -174,25 +171,116 @@ def _summarize(data: bytes):
         channels = SAMPLES[colour] + (1 if alpha_table else 0)
     else:
         channels = SAMPLES[colour]
-
-    offset = 0
-    decoded = []
+    parts, offset = [], 0
     for w, h, row_bytes in sizes:
-        chunk = raw[offset:offset + h * (row_bytes + 1)]
+        parts.append((w, h, row_bytes, raw[offset:offset + h * (row_bytes + 1)]))
         offset += h * (row_bytes + 1)
-        rows = _unfilter(chunk, h, row_bytes, bpp)
-        if channels == 3:
-            decoded.append(_samples(rows, w, depth, per_pixel))
-    if channels != 3:
-        return ("not_rgb", channels, width, height, None, None, None)
+        if parts[-1][3][::row_bytes + 1].max() > 4:
+            raise _Bad("unknown filter")
+    return Picture(channels, width, height, depth, SAMPLES[colour], palette if colour == 3 else None, parts)
 
-    pixels = np.concatenate(decoded, axis=0)
-    if colour == 3:
-        index = pixels[:, 0]
-        if index.max(initial=0) >= len(palette):
-            raise _Bad("palette index")
-        rgb = palette[index].astype(np.int64)
-    else:
-        rgb = pixels
-    sums = rgb.sum(axis=0)
-    return ("ok", 3, width, height, int(sums[0]), int(sums[1]), int(sums[2]))
+
+def _colours(pixels: np.ndarray, palette: np.ndarray | None) -> np.ndarray:
+    if palette is None:
+        return pixels
+    if pixels.max(initial=0) >= len(palette):
+        raise _Bad("palette index")
+    return palette[pixels[:, 0]].astype(np.int64)
+
+
+_ERRORS = (_Bad, zlib.error, struct.error, ValueError, IndexError, OverflowError, MemoryError)
+
+
+def _restore(pictures: list[Picture]) -> list[np.ndarray | None]:
+    """The (pixels, 3) colours of each picture, None where they are broken; grids of one size go together."""
+    grids: dict[tuple, list[tuple[int, int, np.ndarray]]] = {}
+    for i, picture in enumerate(pictures):
+        bpp = max(1, picture.per_pixel * picture.depth // 8)
+        for j, (_, h, row_bytes, raw) in enumerate(picture.parts):
+            grids.setdefault((h, row_bytes, bpp), []).append((i, j, raw))
+    rows = {}
+    for (h, row_bytes, bpp), members in grids.items():
+        restored = _unfilter(np.concatenate([raw for _, _, raw in members]), h, row_bytes, bpp)
+        rows |= {(i, j): grid for (i, j, _), grid in zip(members, restored)}
+    out: list[np.ndarray | None] = []
+    for i, p in enumerate(pictures):
+        try:
+            pixels = np.concatenate([_samples(rows[i, j], part[0], p.depth, p.per_pixel)
+                                     for j, part in enumerate(p.parts)])
+            out.append(_colours(pixels, p.palette))
+        except _ERRORS:
+            out.append(None)
+    return out
+
+
+#: Unpacked bytes of images that are restored together.
+BATCH_BYTES = 4 << 20
+
+
+def read_pngs(files: Iterable[bytes | None]) -> Iterator[tuple[tuple, np.ndarray | None]]:
+    """((status, channels, width, height), colours) of each file, in order.
+
+    status is 'empty', 'undecodable', 'not_rgb' or 'ok'; size and channels are set whenever the
+    file decodes.  ``colours`` holds one (r, g, b) row per pixel, only when status is 'ok'.
+    """
+    known: list[tuple | None] = []
+    waiting: list[Picture] = []
+    size = 0
+    for data in files:
+        status = EMPTY
+        if data:
+            try:
+                picture = _inflate(bytes(data))
+                if picture.channels == 3:
+                    status = None
+                    waiting.append(picture)
+                    size += sum(len(part[3]) for part in picture.parts)
+                else:
+                    status = ("not_rgb", picture.channels, picture.width, picture.height)
+            except _ERRORS:
+                status = UNDECODABLE
+        known.append(status)
+        if size >= BATCH_BYTES:
+            yield from _in_order(known, waiting)
+            known, waiting, size = [], [], 0
+    yield from _in_order(known, waiting)
+
+
+def _in_order(known: list[tuple | None], waiting: list[Picture]) -> Iterator[tuple[tuple, np.ndarray | None]]:
+    """Results of some files; those without a known status are the ``waiting`` pictures."""
+    restored = zip(waiting, _restore(waiting))
+    for status in known:
+        colours = None
+        if status is None:
+            picture, colours = next(restored)
+            status = UNDECODABLE if colours is None else ("ok", 3, picture.width, picture.height)
+        yield status, colours
+
+
+def summarize_pngs(files: Iterable[bytes | None]) -> list[tuple]:
+    """(status, channels, width, height, sum_r, sum_g, sum_b) of each file; sums only when 'ok'."""
+    return [(*head, *((None,) * 3 if colours is None else colours.sum(axis=0).tolist()))
+            for head, colours in read_pngs(files)]
+
+
+def summarize_png(data: bytes | None) -> tuple:
+    """The summary of a single file."""
+    return summarize_pngs([data])[0]
+
+
+#: Hue bins of a colour circle; colours without a hue count as bin -1.
+HUE_BINS = 12
+
+
+def hue_bins(colours: np.ndarray) -> np.ndarray:
+    """How many pixels have no hue, then how many lie in each twelfth of the colour circle.
+
+    Pure red opens bin 0, green bin 4 and blue bin 8.
+    """
+    r, g, b = colours.astype(np.int64).T
+    top = np.maximum(np.maximum(r, g), b)
+    spread = top - np.minimum(np.minimum(r, g), b)
+    turn = np.where(r == top, 0, np.where(g == top, 4, 8))
+    above = np.where(r == top, g - b, np.where(g == top, b - r, r - g))
+    place = (turn + 2 * above // np.maximum(spread, 1)) % HUE_BINS
+    return np.bincount(np.where(spread == 0, 0, place + 1), minlength=HUE_BINS + 1)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,13 @@ def classify_held_out(model: PipelineModel, training: DataFrame, seed: int = 42,
                                              "predictionLabel")
 
 
+def suggest_genres(model: PipelineModel, posters: DataFrame) -> DataFrame:
+    """``posters`` with the most likely genre (``predictionLabel``) and its ``probability``."""
+    scoring = PipelineModel(model.stages[1:])  # without the label index, which needs a known genre
+    likely = F.array_max(vector_to_array("probability")).alias("probability")
+    return scoring.transform(posters).select(*posters.columns, "predictionLabel", likely)
+
+
 def classifier_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: n_test, accuracy (share of rows whose predicted label is the genre)."""
     hit = (F.col("predictionLabel") == F.col("genre")).cast("double")

@@ -31,6 +31,12 @@ def movie_catalog(movies: DataFrame, links: DataFrame, stats: DataFrame,
             .select(*CATALOG_COLUMNS))
 
 
+def catalog_genres(movies: DataFrame, coloured_links: DataFrame, genres: DataFrame) -> DataFrame:
+    """(genre): the genres that occur in the catalog, each named once, without building its rows."""
+    shown = movies.join(coloured_links.select("title").distinct(), "title", "left_semi")
+    return genres.join(shown.select("id").distinct(), "id", "left_semi").select("genre").distinct()
+
+
 def movie_catalog_by_poster(movies: DataFrame, stats: DataFrame,
                             genres: DataFrame) -> DataFrame:
     """Each metadata row with its own poster's colours, then its genres."""
@@ -107,6 +113,32 @@ def genre_colour_profile(training: DataFrame) -> DataFrame:
         F.avg("avg_v").alias("mean_v"))
 
 
+def colour_separation(training: DataFrame) -> DataFrame:
+    """(genre_a, genre_b, n_a, n_b, distance, spread, separation) for every two genres.
+
+    ``distance`` lies between their mean colours (hue, saturation, value) and ``spread`` is the root mean
+    square distance of their rows from the own mean.  Spark merges means and variances from partial
+    results in one pass, so repeating all rows changes only the counts.
+    """
+    colour = ["avg_h", "avg_s", "avg_v"]
+    per_genre = training.where(F.col("genre").isNotNull()).groupBy("genre").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(c) for c in colour]).alias("mean"),
+        (F.count(F.lit(1)) * sum(F.var_pop(c) for c in colour)).alias("squares"))
+    a = per_genre.select(*[F.col(c).alias(f"{c}_a") for c in per_genre.columns])
+    b = per_genre.select(*[F.col(c).alias(f"{c}_b") for c in per_genre.columns])
+    apart = F.sqrt(F.aggregate(F.zip_with("mean_a", "mean_b", lambda x, y: (x - y) * (x - y)), F.lit(0.0),
+                               lambda total, x: total + x))
+    around = F.sqrt((F.col("squares_a") + F.col("squares_b")) / (F.col("n_a") + F.col("n_b")))
+
+    def rounded(c):
+        return F.when(c < 1e-6, 0.0).otherwise(c)
+
+    pairs = a.join(F.broadcast(b), F.col("genre_a") < F.col("genre_b"))  # one row per genre on either side
+    return (pairs.select("genre_a", "genre_b", "n_a", "n_b", rounded(apart).alias("distance"),
+                         rounded(around).alias("spread"))
+            .withColumn("separation", F.when(F.col("spread") > 0, F.col("distance") / F.col("spread"))))
+
+
 def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
     """First n rows in a fixed order, numbered from 1 as ``pos``.
 

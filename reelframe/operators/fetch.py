@@ -1,4 +1,4 @@
-"""Download missing posters into a shared cache folder.
+"""Download missing posters, into a table of files or into a shared cache folder.
 
 The fetch list is spread over a fixed number of partitions, which caps how
 many downloads run at once.  Each task downloads its files one by one with a
@@ -14,11 +14,14 @@ import re
 import urllib.request
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from ..sources.tables import POSTER_FILES_SCHEMA
+
 FETCH_STATUS = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("url", T.StringType()),
@@ -65,6 +68,42 @@ def _download(url: str, target: str, timeout: float) -> int:
             os.remove(partial)
 
 
+DOWNLOADED = T.StructType([*FETCH_STATUS.fields, *(f for f in POSTER_FILES_SCHEMA.fields)])
+
+
+def _file_url(url: str, name: str) -> str:
+    """The URL with its file name, which is given as plain text, escaped."""
+    return url[:len(url) - len(name)] + quote(name) if url.endswith(name) else url
+
+
+def download_files(to_fetch: DataFrame, parallelism: int = 8, timeout: float = 10.0) -> DataFrame:
+    """Status columns and, if the download succeeded, the columns of a cache listing.
+
+    The bytes are returned as rows, so Spark can write them to whatever storage it uses.  At most
+    ``parallelism`` downloads run at once, and a failed one is reported, not raised.
+    """
+    names = [f.name for f in DOWNLOADED.fields]
+
+    def fetch(name: str, url: str) -> tuple:
+        try:
+            with urllib.request.urlopen(_file_url(url, name), timeout=timeout) as response:
+                content = response.read()
+            if not content:
+                raise OSError("empty response")
+            return (name, url, "ok", len(content), None, url, pd.Timestamp.now("UTC"), len(content), content)
+        except Exception as exc:
+            return (name, url, "failed", 0, f"{type(exc).__name__}: {exc}", None, None, None, None)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 64):  # few files are held at once
+                part = batch.iloc[start:start + 64]
+                rows = pd.DataFrame([fetch(*x) for x in zip(part["file_name"], part["url"])], columns=names)
+                yield rows.astype({"length": "Int64"})
+
+    return to_fetch.repartition(parallelism, "file_name").mapInPandas(run, DOWNLOADED)
+
+
 def fetch_posters(to_fetch: DataFrame, cache_dir: str, parallelism: int = 8,
                   timeout: float = 10.0) -> DataFrame:
     """(file_name, url, status, n_bytes, error): download each listed file into ``cache_dir``.

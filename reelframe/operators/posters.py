@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (file_name, has_poster, image_id, poster_file_name,
                                  poster_url)
-from ..sources.images import COLOUR_COLUMNS, decode_posters, file_colours
+from ..sources.images import COLOUR_COLUMNS, as_decoded, file_colours
 
 #: Default download location of w92 posters.
 DEFAULT_BASE_URL = "https://posters.example.org/w92"
@@ -24,21 +24,34 @@ def poster_link_table(movies: DataFrame) -> DataFrame:
 
 def listed_image_ids(movies: DataFrame) -> DataFrame:
     """Distinct img_id named by some metadata poster path."""
-    return poster_link_table(movies).select("img_id").distinct()
+    return movies.where(has_poster("poster_path")).select(image_id("poster_path").alias("img_id")).distinct()
 
 
-def poster_stats(movies: DataFrame, files: DataFrame) -> DataFrame:
-    """(img_id, avg_r, avg_g, avg_b, avg_h, avg_s, avg_v) for listed, decodable posters.
+def listed_posters(movies: DataFrame, colours: DataFrame, columns: list[str]) -> DataFrame:
+    """``img_id`` and ``columns`` of the listed posters.
 
     When several files yield one img_id, the one with the smallest path wins.
     """
-    colours = file_colours(files)
-    best = (colours.groupBy("img_id")
-            .agg(F.min(F.struct("path", *COLOUR_COLUMNS)).alias("b"))
-            .select("img_id", *[F.col("b")[c].alias(c) for c in COLOUR_COLUMNS]))
+    best = (colours.groupBy("img_id").agg(F.min(F.struct("path", *columns)).alias("b"))
+            .select("img_id", *[F.col("b")[c].alias(c) for c in columns]))
     return best.join(listed_image_ids(movies), "img_id", "left_semi")
 
 
+def poster_stats(movies: DataFrame, files: DataFrame) -> DataFrame:
+    """(img_id, avg_r, avg_g, avg_b, avg_h, avg_s, avg_v) for listed, decodable posters.
+
+    Here and below, ``files`` is a cache listing or its decoded form.
+    """
+    return listed_posters(movies, file_colours(files), COLOUR_COLUMNS)
+
+
+def hue_histogram(movies: DataFrame, files: DataFrame) -> DataFrame:
+    """(img_id, bin, n, share): pixels of each listed poster by hue; bin -1 holds those without one."""
+    posters = listed_posters(movies, file_colours(files), ["hues", "pixels"])
+    return (posters.select("img_id", "pixels", F.posexplode("hues").alias("at", "n")).where(F.col("n") > 0)
+            .select("img_id", (F.col("at") - 1).alias("bin"), "n", (F.col("n") / F.col("pixels")).alias("share")))
+
+
 def poster_file_colours(files: DataFrame) -> DataFrame:
     """(path, img_id, pixels, colours) for every decodable file, listed or not."""
     return file_colours(files).select("path", "img_id", "pixels", *COLOUR_COLUMNS)
@@ -47,7 +60,7 @@ def poster_file_colours(files: DataFrame) -> DataFrame:
 def poster_decode_report(movies: DataFrame, files: DataFrame) -> DataFrame:
     """(path, img_id, status, channels, width, height, listed) for every cached file."""
     listed = listed_image_ids(movies).withColumn("listed", F.lit(True))
-    report = decode_posters(files).join(listed, "img_id", "left")
+    report = as_decoded(files).join(listed, "img_id", "left")
     return report.select("path", "img_id", "status", "channels", "width", "height",
                          F.coalesce(F.col("listed"), F.lit(False)).alias("listed"))
 
@@ -57,7 +70,7 @@ def poster_coverage_summary(movies: DataFrame, files: DataFrame) -> DataFrame:
     rank = F.lit(None).cast("int")
     for i, name in reversed(list(enumerate(STATUS_ORDER))):
         rank = F.when(F.col("status") == name, F.lit(i)).otherwise(rank)
-    best = (decode_posters(files).select("img_id", rank.alias("rank"))
+    best = (as_decoded(files).select("img_id", rank.alias("rank"))
             .groupBy("img_id").agg(F.min("rank").alias("rank")))
     status = F.lit("no_file")
     for i, name in reversed(list(enumerate(STATUS_ORDER))):

@@ -101,9 +101,14 @@ def metadata_multiplicity(movies: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
-def rating_histogram(movies: DataFrame, ratings: DataFrame, bins: int = 11,
-                     lo: float = 0.0, hi: float = 5.5) -> DataFrame:
-    """(bin, lo, hi, n): equal-width histogram of joined rating values.
+def rating_histogram(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(bin, lo, hi, n): histogram of joined rating values in eleven half-star bins."""
+    return binned_ratings(movies, ratings.withColumn("k", F.lit(1)))
+
+
+def binned_ratings(movies: DataFrame, counted: DataFrame, bins: int = 11, lo: float = 0.0,
+                   hi: float = 5.5) -> DataFrame:
+    """(bin, lo, hi, n): equal-width histogram of ``k`` ratings each of a movie, joined to the metadata.
 
     Bins are [lo, hi) except the last, which also holds ``hi``; NULL, NaN
     and out-of-range values are ignored.  Ratings are first counted per
@@ -115,13 +120,13 @@ def rating_histogram(movies: DataFrame, ratings: DataFrame, bins: int = 11,
     v = F.col("rating")
     in_range = v.isNotNull() & ~F.isnan(v) & (v >= lo) & (v <= hi)
     bucket = F.least(F.floor((v - lo) / width), F.lit(bins - 1)).cast("int")
-    per_movie = (ratings.where(in_range)
+    per_movie = (counted.where(in_range)
                  .groupBy("movieId", bucket.alias("bin"))
-                 .agg(F.count(F.lit(1)).alias("k")))
+                 .agg(F.sum("k").alias("k")))
     weighted = (per_movie.join(metadata_multiplicity(movies),
                                F.col("movieId") == F.col("movieKey"))
                 .groupBy("bin").agg(F.sum(F.col("k") * F.col("copies")).alias("n")))
-    spark = ratings.sparkSession
+    spark = counted.sparkSession
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (frame.join(F.broadcast(weighted), "bin", "left")
             .select("bin",

@@ -10,6 +10,7 @@ from ..operators import catalog as cat
 from ..operators import genres as gen
 from ..operators import posters as pos
 from ..session import checkpoint_root, output_dir
+from ..sources.images import decoded_listing
 from ..sources.tables import read_metadata, read_poster_files, read_ratings, table_path
 from ..sources.text import write_table
 from ..streaming.sink import current_table
@@ -71,15 +72,18 @@ def genres(spark: SparkSession, root: str) -> DataFrame:
     return gen.genre_table(movies(spark, root))
 
 
+def decoded_posters(spark: SparkSession, root: str) -> DataFrame:
+    """What the cached files hold, from a stored table in which only new versions are decoded."""
+    return decoded_listing(poster_files(spark, root), out_path(spark, root, "decoded_posters"))
+
+
 def stats(spark: SparkSession, root: str) -> DataFrame:
-    return pos.poster_stats(movies(spark, root), poster_files(spark, root))
+    return pos.poster_stats(movies(spark, root), decoded_posters(spark, root))
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
     m = movies(spark, root)
-    return cat.movie_catalog(m, pos.poster_link_table(m),
-                             pos.poster_stats(m, poster_files(spark, root)),
-                             gen.genre_table(m))
+    return cat.movie_catalog(m, pos.poster_link_table(m), stats(spark, root), gen.genre_table(m))
 
 
 def dated(spark: SparkSession, root: str) -> DataFrame:

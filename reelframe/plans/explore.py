@@ -18,8 +18,7 @@ def movie_catalog(spark: SparkSession, root: str) -> DataFrame:
 def movie_catalog_by_poster(spark: SparkSession, root: str) -> DataFrame:
     """Movies joined to their own poster's colours and to their genres."""
     m = c.movies(spark, root)
-    return cat.movie_catalog_by_poster(m, pos.poster_stats(m, c.poster_files(spark, root)),
-                                       gen.genre_table(m))
+    return cat.movie_catalog_by_poster(m, c.stats(spark, root), gen.genre_table(m))
 
 
 def dated_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +44,8 @@ def yearly_hue_summary(spark: SparkSession, root: str) -> DataFrame:
 def catalog_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Metadata rows, distinct catalog genres, and the Drama share."""
     m = c.movies(spark, root)
-    return cat.catalog_statistics(m, c.catalog(spark, root), gen.genre_table(m))
+    coloured = pos.poster_link_table(m).join(c.stats(spark, root), "img_id", "left_semi")
+    return cat.catalog_statistics(m, cat.catalog_genres(m, coloured, gen.genre_table(m)), gen.genre_table(m))
 
 
 def genre_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -95,6 +95,11 @@ def genre_colour_profile(spark: SparkSession, root: str) -> DataFrame:
     return cat.genre_colour_profile(c.training_set(spark, root))
 
 
+def genre_colour_separation(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart the primary genres' mean poster colours lie, relative to their spread."""
+    return cat.colour_separation(c.training_set(spark, root))
+
+
 def training_set_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """First n training rows by id, img_id and genre."""
     cols = ["id", "genre", "img_id", "year", "avg_h", "avg_s", "avg_v"]

@@ -6,10 +6,15 @@ read stored rows rather than recomputing the catalog joins.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import has_poster, image_id
 from ..models import classify as cls
+from ..models.saved import saved_model
+from ..operators import genres as gen
+from ..sources.tables import table_path
 from . import common as c
 
 
@@ -39,6 +44,23 @@ def genre_classification(spark: SparkSession, root: str) -> DataFrame:
     return _classified(spark, root)[1]
 
 
+def saved_forest(spark: SparkSession, root: str) -> PipelineModel:
+    """The genre forest, fitted again only when metadata or poster files changed."""
+    return saved_model(spark, c.out_path(spark, root, "genre_forest"),
+                       [table_path(root, "movies_metadata"), table_path(root, "poster_files")], PipelineModel.load,
+                       lambda: cls.fit_genre_forest(_training(spark, root)))
+
+
+def missing_genre_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """A likely genre, from the poster's colour, for every movie that lists none."""
+    m = c.movies(spark, root)
+    named = gen.genre_table(m).where(F.col("genre").isNotNull()).select("id")
+    posters = (m.where(has_poster("poster_path")).select("id", image_id("poster_path").alias("img_id")).distinct()
+               .join(named, "id", "left_anti"))
+    coloured = posters.join(c.stats(spark, root).select("img_id", *cls.FEATURES), "img_id")
+    return cls.suggest_genres(saved_forest(spark, root), coloured.select("id", "img_id", *cls.FEATURES))
+
+
 def genre_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Which genres the forest mistakes for which, on the held-out movies."""
     model, predictions = _classified(spark, root)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import posters as pos
-from ..operators.fetch import fetch_posters
+from ..operators.fetch import download_files, fetch_posters
+from ..session import path_exists
 from ..sources.images import read_poster_folder
-from ..sources.tables import POSTER_FILES_SCHEMA, read_table
-from ..streaming.poster_stream import stream_poster_stats
-from ..streaming.sink import path_exists
+from ..sources.tables import POSTER_FILES_SCHEMA, read_table, table_path
+from ..streaming.poster_stream import stream_catalog, stream_poster_stats
 from . import common as c
 
 
@@ -21,31 +22,72 @@ def posters_to_fetch(spark: SparkSession, root: str,
 
 def poster_sync(spark: SparkSession, root: str, base_url: str = pos.DEFAULT_BASE_URL,
                 cache_dir: str | None = None, parallelism: int = 8) -> DataFrame:
-    """Download every uncached listed poster into ``cache_dir``; one status row per file.
+    """Download every uncached listed poster; one status row per file.
 
-    Files already in the given listing or already downloaded to ``cache_dir``
-    are skipped, so a second run retries only the failures.
+    Files go to a table of files next to the job's other tables, on any storage that Spark can write.
+    With ``cache_dir``, a folder that every machine mounts, they are saved as single files there.
+    Files already in the given listing or downloaded before are skipped, so a second run retries only
+    the failures.
     """
-    cache_dir = cache_dir or c.out_path(spark, root, "poster_cache")
-    cached = c.poster_files(spark, root)
+    cached, movies = c.poster_files(spark, root), c.movies(spark, root)
+    if cache_dir is None:
+        status = sync_poster_table(spark, movies, cached, base_url, c.out_path(spark, root, "poster_cache"), parallelism)
+        return c.materialize(spark, root, "poster_sync_status", status)
     if path_exists(spark, cache_dir):
         downloaded = read_poster_folder(spark, cache_dir).select(
             *[f.name for f in POSTER_FILES_SCHEMA.fields])
         cached = cached.unionByName(downloaded)
-    todo = pos.posters_to_fetch(c.movies(spark, root), cached, base_url)
-    status = fetch_posters(todo, cache_dir, parallelism)
+    status = fetch_posters(pos.posters_to_fetch(movies, cached, base_url), cache_dir, parallelism)
     return c.materialize(spark, root, "poster_sync_status", status)
 
 
+def sync_poster_table(spark: SparkSession, movies: DataFrame, cached: DataFrame, base_url: str, table: str,
+                      parallelism: int = 8) -> DataFrame:
+    """Download the listed posters that neither ``cached`` nor the file table holds; status per file.
+
+    ``table`` gets a folder ``files`` with the columns of a cache listing and a folder ``status`` with the
+    outcome of every attempt.  Both grow with each run; files already there are never fetched again.
+    """
+    files, attempts = f"{table}/files", f"{table}/status"
+    held = cached
+    if path_exists(spark, files):
+        held = held.unionByName(spark.read.schema(POSTER_FILES_SCHEMA).parquet(files))
+    todo = pos.posters_to_fetch(movies, held, base_url)
+    fetched = c.cut_lineage(spark, download_files(todo, parallelism))  # downloads happen once
+    columns = [f.name for f in POSTER_FILES_SCHEMA.fields]
+    fetched.where("status = 'ok'").select(*columns).write.mode("append").parquet(files)
+    status = fetched.select("file_name", "url", "status", "n_bytes", "error",
+                            F.when(F.col("status") == "ok", F.sha2("content", 256)).alias("sha256"))
+    status.withColumn("attempted_at", F.current_timestamp()).write.mode("append").parquet(attempts)
+    return status
+
+
+def poster_download_table(spark: SparkSession, movies: DataFrame, base_url: str, table: str) -> DataFrame:
+    """(file_name, status, n_bytes, sha256) of every listed poster, after fetching those the table lacks."""
+    nothing = spark.createDataFrame([], POSTER_FILES_SCHEMA)
+    sync_poster_table(spark, movies, nothing, base_url, table)
+    # The latest attempt counts; a file that arrived is not asked for again.
+    newest = (spark.read.parquet(f"{table}/status").groupBy("file_name")
+              .agg(F.max_by(F.struct("status", "n_bytes", "sha256"), "attempted_at").alias("s")))
+    listed = pos.posters_to_fetch(movies, nothing, base_url).select("file_name")
+    return newest.join(listed, "file_name", "left_semi").select("file_name", "s.*")
+
+
 def poster_stats_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Poster stats kept current from the cache listing read as a stream."""
     table = c.stream_path(spark, root, "poster_stats_stream", c.poster_files_path(root))
     return stream_poster_stats(spark, c.movies(spark, root), c.poster_files_path(root), table)
 
 
+def movie_catalog_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The movie catalog kept current from metadata and poster files read as streams."""
+    table = c.stream_path(spark, root, "catalog_stream", c.poster_files_path(root))
+    return stream_catalog(spark, table_path(root, "movies_metadata"), c.poster_files_path(root), table)
+
+
 def poster_decode_report(spark: SparkSession, root: str) -> DataFrame:
     """Status of every cached file and whether a movie lists it; unusable files quarantined."""
-    report = pos.poster_decode_report(c.movies(spark, root), c.poster_files(spark, root))
+    report = pos.poster_decode_report(c.movies(spark, root), c.decoded_posters(spark, root))
     report = c.materialize(spark, root, "poster_decode_report", report)
     c.materialize(spark, root, "poster_quarantine", report.where(report.status != "ok"))
     return report
@@ -53,12 +95,17 @@ def poster_decode_report(spark: SparkSession, root: str) -> DataFrame:
 
 def poster_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Listed posters counted by cache outcome."""
-    return pos.poster_coverage_summary(c.movies(spark, root), c.poster_files(spark, root))
+    return pos.poster_coverage_summary(c.movies(spark, root), c.decoded_posters(spark, root))
 
 
 def poster_file_colours(spark: SparkSession, root: str) -> DataFrame:
     """Colour summary of every decodable cached file."""
-    return pos.poster_file_colours(c.poster_files(spark, root))
+    return pos.poster_file_colours(c.decoded_posters(spark, root))
+
+
+def poster_hue_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """How the pixels of every listed poster spread over the hues."""
+    return pos.hue_histogram(c.movies(spark, root), c.decoded_posters(spark, root))
 
 
 def title_collisions(spark: SparkSession, root: str) -> DataFrame:

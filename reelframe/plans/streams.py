@@ -26,6 +26,12 @@ def ratings_stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
                                   c.stream_path(spark, root, "stream_daily_counts", c.ratings_path(root)))
 
 
+def ratings_stream_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Rating events per weekday and hour of day."""
+    return rs.stream_hourly_activity(spark, c.ratings_path(root),
+                                     c.stream_path(spark, root, "stream_hourly", c.ratings_path(root)))
+
+
 def ratings_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """Each user's current rating per movie, upserted from the stream."""
     return rs.stream_latest(spark, c.ratings_path(root),
@@ -72,3 +78,7 @@ SELECT CAST(userId AS INTEGER) AS userId,
        make_timestamp(CAST(max(ts) AS BIGINT) * 1000000) AS session_end,
        CAST(sum(k) AS BIGINT) AS n_events
 FROM numbered GROUP BY userId, sid"""
+
+STREAM_HOURLY_ACTIVITY_SQL = f"""
+SELECT CAST(isodow(t) AS INTEGER) AS weekday, CAST(hour(t) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n_events
+FROM (SELECT make_timestamp(CAST("timestamp" AS BIGINT) * 1000000) AS t FROM ({VALID_EVENTS_SQL}) v) e GROUP BY 1, 2"""

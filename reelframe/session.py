@@ -48,6 +48,30 @@ def build_session(app_name: str = "reelframe", master: str | None = None,
     return builder.getOrCreate()
 
 
+def file_system(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system that holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    hpath, fs = file_system(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def listed_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Length and modification time of every file at or below ``path``."""
+    hpath, fs = file_system(spark, path)
+    files = {}
+    if fs.exists(hpath):
+        found = fs.listFiles(hpath, True)
+        while found.hasNext():
+            f = found.next()
+            files[f.getPath().toString()] = (f.getLen(), f.getModificationTime())
+    return files
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -77,8 +101,7 @@ def output_dir(spark: SparkSession, source_root: str) -> str:
     One subfolder per input root of the folder that ``spark.checkpoint.dir`` names, so jobs over
     different inputs never overwrite each other's tables, and a later session finds them again.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source_root)
-    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, system = file_system(spark, source_root)
     tag = hashlib.sha1(system.makeQualified(path).toString().encode()).hexdigest()[:12]
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
     return f"{base.rstrip('/')}/reelframe/{tag}"

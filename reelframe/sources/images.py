@@ -9,13 +9,15 @@ cross a shuffle; everything downstream is plain Spark SQL.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import file_image_id, rgb_to_hsv
-from ..functions.png import summarize_png
+from ..functions.png import hue_bins, read_pngs
+from ..session import path_exists
 
 DECODED_TYPE = T.StructType([
     T.StructField("status", T.StringType()),
@@ -25,6 +27,7 @@ DECODED_TYPE = T.StructType([
     T.StructField("sum_r", T.LongType()),
     T.StructField("sum_g", T.LongType()),
     T.StructField("sum_b", T.LongType()),
+    T.StructField("hues", T.ArrayType(T.LongType())),
 ])
 
 COLOUR_COLUMNS = ["avg_r", "avg_g", "avg_b", "avg_h", "avg_s", "avg_v"]
@@ -32,7 +35,8 @@ COLOUR_COLUMNS = ["avg_r", "avg_g", "avg_b", "avg_h", "avg_s", "avg_v"]
 
 @F.pandas_udf(DECODED_TYPE)
 def _decode_summary(content: pd.Series) -> pd.DataFrame:
-    rows = [summarize_png(b) for b in content]
+    rows = [(*head, *((None,) * 4 if colours is None else (*colours.sum(axis=0).tolist(), hue_bins(colours))))
+            for head, colours in read_pngs(content)]
     return pd.DataFrame(rows, columns=[f.name for f in DECODED_TYPE.fields])
 
 
@@ -49,37 +53,47 @@ def read_poster_folder(spark: SparkSession, folder: str) -> DataFrame:
             .load(folder))
 
 
+@F.pandas_udf(T.StructType(DECODED_TYPE.fields[4:7]))
+def _channel_sums(data: pd.Series) -> pd.DataFrame:
+    sums = [np.frombuffer(d, dtype=np.uint8).reshape(-1, 3).sum(axis=0, dtype=np.int64) for d in data]
+    return pd.DataFrame(np.array(sums, dtype=np.int64).reshape(-1, 3)[:, ::-1], columns=["sum_r", "sum_g", "sum_b"])
+
+
+channel_sums = _channel_sums.asNondeterministic()
+
+
 def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """(img_id, image) for three-channel images in a folder, with Spark's ``image`` source.
+    """(path, img_id, image) for three-channel images below a folder, with Spark's ``image`` source.
 
-    For caches kept as files rather than as a listing table.  Unreadable
-    files are dropped by the source; greyscale and alpha images by the
-    channel filter.  Pixel bytes are in BGR order.
+    It decodes PNG, JPEG and other formats.  Empty and unreadable files, greyscale and translucent
+    images give no rows.  Pixel bytes are in BGR order.
     """
-    images = spark.read.format("image").option("dropInvalid", True).load(folder)
+    images = (spark.read.format("image").option("dropInvalid", True).option("recursiveFileLookup", True)
+              .load(folder))
     return (images.where(F.col("image.nChannels") == 3)
-            .select(file_image_id(F.col("image.origin")).alias("img_id"), "image"))
+            .select(F.col("image.origin").alias("path"), file_image_id("image.origin").alias("img_id"), "image"))
 
 
 def image_channel_sums(images: DataFrame) -> DataFrame:
-    """(img_id, width, height, sum_r, sum_g, sum_b) from ``read_image_folder`` rows."""
-    data = F.col("image.data")
-    width, height = F.col("image.width"), F.col("image.height")
-    total = width * height
+    """``read_image_folder`` rows with width, height, sum_r, sum_g and sum_b in place of path and pixels."""
+    return _with_sums(images).drop("path")
+
 
-    def channel(offset: int):
-        idx = F.sequence(F.lit(0), total - 1)
-        picked = F.transform(idx, lambda i: F.conv(F.hex(F.substring(data, i * 3 + offset + 1, 1)),
-                                                   16, 10).cast("bigint"))
-        return F.aggregate(picked, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+def _with_sums(images: DataFrame) -> DataFrame:
+    return (images.select("path", "img_id", "image.width", "image.height", channel_sums("image.data").alias("s"))
+            .select("path", "img_id", "width", "height", "s.*"))
 
-    return images.select("img_id", width.alias("width"), height.alias("height"),
-                         channel(2).alias("sum_r"), channel(1).alias("sum_g"),
-                         channel(0).alias("sum_b"))
+
+def image_folder_colours(spark: SparkSession, folder: str) -> DataFrame:
+    """Colour summary of every three-channel image file below ``folder``."""
+    return with_colour_means(_with_sums(read_image_folder(spark, folder))).select(
+        "path", "img_id", "pixels", *COLOUR_COLUMNS)
 
 
 def decode_posters(files: DataFrame) -> DataFrame:
-    """One row per file: path, modificationTime, img_id, status, channels, width, height, sums.
+    """One row per file: path, modificationTime, length, img_id, status, channels, width, height, sums, hues.
+
+    ``hues`` counts the pixels without a hue and those in each twelfth of the colour circle.
 
     The bytes are reduced where they are read; only the summary columns
     travel further.
@@ -104,11 +118,41 @@ def with_colour_means(decoded: DataFrame) -> DataFrame:
     return out.withColumns({"avg_h": h, "avg_s": s, "avg_v": v})
 
 
+#: What tells one version of a cached file from another.
+FILE_VERSION = ["path", "modificationTime", "length"]
+
+
+def store_decoded(files: DataFrame, table: str) -> DataFrame:
+    """Decode the files whose version ``table`` lacks, add them to it, and return the table.
+
+    Only the listing columns of known files are read.  Repeating an interrupted call is safe:
+    versions already stored are skipped.
+    """
+    spark = files.sparkSession
+    new = files
+    if path_exists(spark, table):
+        known = spark.read.parquet(table).select(*FILE_VERSION)
+        missing = files.select(*FILE_VERSION).join(known, FILE_VERSION, "left_anti").distinct()
+        new = None if missing.isEmpty() else files.join(missing, FILE_VERSION, "left_semi")
+    if new is not None:
+        decode_posters(new).write.mode("append").parquet(table)
+    return spark.read.parquet(table).dropDuplicates(FILE_VERSION)
+
+
+def decoded_listing(files: DataFrame, table: str) -> DataFrame:
+    """:func:`decode_posters` of the listed files, of which only new versions are decoded."""
+    return store_decoded(files, table).join(files.select(*FILE_VERSION), FILE_VERSION, "left_semi")
+
+
+def as_decoded(files: DataFrame) -> DataFrame:
+    """A cache listing decoded; rows that are decoded already stay as they are."""
+    return decode_posters(files) if "content" in files.columns else files
+
+
 def file_colours(files: DataFrame) -> DataFrame:
-    """Colour summary of every file that decodes to three channels.
+    """Colour summary of every cached file with three channels.
 
-    Columns: path, modificationTime, img_id, pixels and the six colour values.
+    Columns: path, modificationTime, img_id, pixels, hues and the six colour values.
     """
-    ok = decode_posters(files).where(F.col("status") == "ok")
-    return with_colour_means(ok).select("path", "modificationTime", "img_id", "pixels",
-                                        *COLOUR_COLUMNS)
+    ok = as_decoded(files).where(F.col("status") == "ok")
+    return with_colour_means(ok).select("path", "modificationTime", "img_id", "pixels", "hues", *COLOUR_COLUMNS)

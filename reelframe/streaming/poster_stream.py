@@ -1,60 +1,60 @@
-"""Keep the poster colour table current as files land in the cache.
-
-The cache listing is read as a stream.  A (path, modificationTime) pair seen
-before is dropped by Spark's streaming deduplication, so a file is decoded
-once per version.  Each micro-batch stores the decoded summary of its new
-files; readers take the newest version of every path, keep the usable,
-listed posters and pick the smallest path per image id, which yields one row
-per img_id however often the stream was restarted.
+"""Keep poster colours and the movie catalog current as files and metadata arrive.
+
+Each micro-batch of the cache listing decodes the file versions that the table of decoded posters
+lacks and adds them to it, so a version is decoded once however often a batch is replayed.  Metadata
+rows are stored batch by batch.  Readers take the newest version of every path.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ..operators.posters import listed_image_ids
-from ..sources.images import COLOUR_COLUMNS, decode_posters, with_colour_means
-from ..sources.tables import POSTER_FILES_SCHEMA
-from .sink import read_partials, run_to_end, stream_files
-
-POSTER_PARTIAL = T.StructType(
-    [T.StructField("path", T.StringType()),
-     T.StructField("modificationTime", T.TimestampType()),
-     T.StructField("img_id", T.StringType()),
-     T.StructField("status", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in COLOUR_COLUMNS])
 
-
-def poster_files_stream(spark: SparkSession, path: str,
-                        files_per_batch: int | None = None) -> DataFrame:
-    """The poster cache listing under ``path`` as a stream of file rows."""
-    return stream_files(spark, POSTER_FILES_SCHEMA, path, files_per_batch)
+from ..operators import catalog as cat
+from ..operators import genres as gen
+from ..operators import posters as pos
+from ..sources.images import store_decoded
+from ..sources.tables import METADATA_SCHEMA, POSTER_FILES_SCHEMA
+from .sink import read_partials, run_batches, run_to_end, stream_files, write_current
 
 
-def poster_partial(batch: DataFrame) -> DataFrame:
-    decoded = with_colour_means(decode_posters(batch))
-    return decoded.select("path", "modificationTime", "img_id", "status", *COLOUR_COLUMNS)
+def newest_versions(decoded: DataFrame) -> DataFrame:
+    """The decoded file with the latest modification time of every path."""
+    columns = [c for c in decoded.columns if c != "path"]
+    newest = decoded.groupBy("path").agg(F.max_by(F.struct(*columns), "modificationTime").alias("v"))
+    return newest.select("path", "v.*")
 
 
-def read_poster_stats(spark: SparkSession, table: str, movies: DataFrame) -> DataFrame:
-    """Current stats: newest version per path, usable and listed, smallest path per img_id."""
-    partials = read_partials(spark, table, POSTER_PARTIAL)
-    newest = (partials.groupBy("path")
-              .agg(F.max_by(F.struct("img_id", "status", *COLOUR_COLUMNS),
-                            "modificationTime").alias("v"))
-              .select("path", "v.*")
-              .where(F.col("status") == "ok"))
-    best = (newest.groupBy("img_id")
-            .agg(F.min(F.struct("path", *COLOUR_COLUMNS)).alias("b"))
-            .select("img_id", *[F.col("b")[c].alias(c) for c in COLOUR_COLUMNS]))
-    return best.join(listed_image_ids(movies), "img_id", "left_semi")
+def stream_decoded_posters(spark: SparkSession, files_path: str, table: str,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """What the cached files hold, after decoding those that arrived since the last run."""
+    store = f"{table.rstrip('/')}/decoded"
+    run_batches(stream_files(spark, POSTER_FILES_SCHEMA, files_path, files_per_batch), table,
+                lambda batch, _: store_decoded(batch, store))
+    # Of no files, the table is still made.
+    return newest_versions(store_decoded(spark.createDataFrame([], POSTER_FILES_SCHEMA), store))
 
 
 def stream_poster_stats(spark: SparkSession, movies: DataFrame, files_path: str, table: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    files = poster_files_stream(spark, files_path, files_per_batch)
-    new_versions = files.dropDuplicates(["path", "modificationTime"])
-    run_to_end(new_versions, table, poster_partial)
-    return read_poster_stats(spark, table, movies)
+    """The poster colour table, one row per listed image, kept current as files arrive."""
+    decoded = stream_decoded_posters(spark, files_path, table, files_per_batch)
+    return write_current(pos.poster_stats(movies, decoded), table)
+
+
+def stream_catalog(spark: SparkSession, movies_path: str, files_path: str, table: str,
+                   files_per_batch: int | None = None) -> DataFrame:
+    """The movie catalog, kept current as metadata and poster files arrive in any order.
+
+    Later arrivals complete earlier ones: the catalog is joined anew from the stored rows and colours,
+    without decoding a poster again.
+    """
+    needed = ["id", "title", "release_date", "poster_path", "genres"]
+    metadata = f"{table.rstrip('/')}/metadata"
+    run_to_end(stream_files(spark, METADATA_SCHEMA, movies_path, files_per_batch), metadata,
+               lambda batch: batch.select(*needed))
+    schema = type(METADATA_SCHEMA)([f for f in METADATA_SCHEMA if f.name in needed])
+    movies = read_partials(spark, metadata, schema).select(*needed)
+    decoded = stream_decoded_posters(spark, files_path, f"{table.rstrip('/')}/posters", files_per_batch)
+    return write_current(cat.movie_catalog(movies, pos.poster_link_table(movies), pos.poster_stats(movies, decoded),
+                                           gen.genre_table(movies)), table)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.ratings import EVENT_KEY, metadata_multiplicity, rating_reason
+from ..operators.ratings import EVENT_KEY, binned_ratings, rating_reason
 from ..sources.tables import RATINGS_SCHEMA
-from .sink import read_partials, run_to_end, stream_files
+from .sink import read_partials, run_to_end, stream_files, write_current
 
 
 def ratings_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,43 +32,51 @@ def valid_distinct_events(stream: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- histogram
 
-HISTOGRAM_PARTIAL = T.StructType([T.StructField("bin", T.IntegerType()),
-                                  T.StructField("n", T.LongType())])
+HISTOGRAM_PARTIAL = T.StructType([T.StructField("movieId", T.LongType()),
+                                  T.StructField("rating", T.DoubleType()),
+                                  T.StructField("k", T.LongType())])
 
 
-def histogram_partial(movies: DataFrame, bins: int = 11, lo: float = 0.0, hi: float = 5.5):
-    copies = metadata_multiplicity(movies)
-    width = (hi - lo) / bins
+def histogram_partial(batch: DataFrame) -> DataFrame:
+    """Ratings counted per movie and value, so that later metadata still counts for them."""
+    return batch.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("k"))
 
-    def partial(batch: DataFrame) -> DataFrame:
-        v = F.col("rating")
-        in_range = v.isNotNull() & ~F.isnan(v) & (v >= lo) & (v <= hi)
-        bucket = F.least(F.floor((v - lo) / width), F.lit(bins - 1)).cast("int")
-        per_movie = (batch.where(in_range).groupBy("movieId", bucket.alias("bin"))
-                     .agg(F.count(F.lit(1)).alias("k")))
-        return (per_movie.join(copies, F.col("movieId") == F.col("movieKey"))
-                .groupBy("bin").agg(F.sum(F.col("k") * F.col("copies")).cast("bigint").alias("n")))
-    return partial
 
-
-def read_histogram(spark: SparkSession, table: str, bins: int = 11, lo: float = 0.0,
-                   hi: float = 5.5) -> DataFrame:
-    width = (hi - lo) / bins
-    sums = read_partials(spark, table, HISTOGRAM_PARTIAL).groupBy("bin").agg(F.sum("n").alias("n"))
-    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    return (frame.join(F.broadcast(sums), "bin", "left")
-            .select("bin",
-                    (F.lit(lo) + F.col("bin") * width).cast("double").alias("lo"),
-                    (F.lit(lo) + (F.col("bin") + 1) * width).cast("double").alias("hi"),
-                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+def read_histogram(spark: SparkSession, table: str, movies: DataFrame) -> DataFrame:
+    return binned_ratings(movies, read_partials(spark, table, HISTOGRAM_PARTIAL))
 
 
 def stream_histogram(spark: SparkSession, movies: DataFrame, ratings_path: str, table: str,
                      files_per_batch: int | None = None) -> DataFrame:
-    """Keep the joined-rating histogram in ``table`` current; returns the merged histogram."""
-    run_to_end(ratings_stream(spark, ratings_path, files_per_batch), table,
-               histogram_partial(movies))
-    return read_histogram(spark, table)
+    """Keep the joined-rating histogram in ``table`` current after every batch; returns it."""
+    def update() -> DataFrame:
+        return write_current(read_histogram(spark, table, movies), table)
+
+    run_to_end(ratings_stream(spark, ratings_path, files_per_batch), table, histogram_partial, update)
+    return update()  # new metadata changes it without new ratings
+
+
+# --------------------------------------------------------- weekday and hour
+
+HOURLY_PARTIAL = T.StructType([T.StructField("weekday", T.IntegerType()),
+                               T.StructField("hour", T.IntegerType()),
+                               T.StructField("k", T.LongType())])
+
+
+def hourly_partial(batch: DataFrame) -> DataFrame:
+    # Day 0 was a Thursday; weekdays run from Monday, 1, to Sunday, 7.
+    weekday = F.pmod(F.floor(F.col("timestamp") / 86400) + 3, F.lit(7)).cast("int") + 1
+    hour = F.floor(F.pmod("timestamp", F.lit(86400)) / 3600).cast("int")
+    return batch.groupBy(weekday.alias("weekday"), hour.alias("hour")).agg(F.count(F.lit(1)).alias("k"))
+
+
+def stream_hourly_activity(spark: SparkSession, ratings_path: str, table: str,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """(weekday, hour, n_events) over all distinct valid events, in UTC."""
+    events = valid_distinct_events(ratings_stream(spark, ratings_path, files_per_batch))
+    run_to_end(events, table, hourly_partial)
+    merged = read_partials(spark, table, HOURLY_PARTIAL).groupBy("weekday", "hour").agg(F.sum("k").alias("n_events"))
+    return write_current(merged, table)
 
 
 # ------------------------------------------------------------ daily counts
@@ -97,7 +105,7 @@ def stream_daily_counts(spark: SparkSession, ratings_path: str, table: str,
                         files_per_batch: int | None = None) -> DataFrame:
     events = valid_distinct_events(ratings_stream(spark, ratings_path, files_per_batch))
     run_to_end(events, table, daily_partial)
-    return read_daily_counts(spark, table)
+    return write_current(read_daily_counts(spark, table), table)
 
 
 # ----------------------------------------------------------- movie counts
@@ -125,7 +133,7 @@ def stream_movie_counts(spark: SparkSession, ratings_path: str, table: str,
                         files_per_batch: int | None = None) -> DataFrame:
     events = valid_distinct_events(ratings_stream(spark, ratings_path, files_per_batch))
     run_to_end(events, table, movie_partial)
-    return read_movie_counts(spark, table)
+    return write_current(read_movie_counts(spark, table), table)
 
 
 # ------------------------------------------------------------ latest rating
@@ -157,7 +165,7 @@ def stream_latest(spark: SparkSession, ratings_path: str, table: str,
     """Upsert each user's current rating per movie into ``table``."""
     events = valid_distinct_events(ratings_stream(spark, ratings_path, files_per_batch))
     run_to_end(events, table, latest_partial)
-    return read_latest(spark, table)
+    return write_current(read_latest(spark, table), table)
 
 
 # ---------------------------------------------------------------- sessions
@@ -214,4 +222,4 @@ def stream_sessions(spark: SparkSession, ratings_path: str, table: str, gap: int
     """Sessionize each user's distinct valid events as they stream in."""
     events = valid_distinct_events(ratings_stream(spark, ratings_path, files_per_batch))
     run_to_end(events, table, session_partial(gap))
-    return read_sessions(spark, table, gap)
+    return write_current(read_sessions(spark, table, gap), table)

@@ -4,8 +4,8 @@ Each micro-batch writes its partial result to its own folder,
 ``<table>/batch=<id>``, in overwrite mode.  Spark replays a batch with the
 same id and the same input after a failure, so a replay rewrites the same
 folder and never adds rows twice.  Readers merge the partials per key with
-an associative rule (sums, maxima, latest-by-time), which is what makes the
-table current.  The streaming checkpoint lives inside the table folder, so
+an associative rule (sums, maxima, latest-by-time), and the merged rows are
+written as the target table, one row per key.  The streaming checkpoint lives inside the table folder, so
 the progress record and the data it describes cannot drift apart.
 """
 
@@ -17,17 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it."""
-    hpath, fs = _fs(spark, path)
-    return bool(fs.exists(hpath))
+from ..session import file_system, listed_files
 
 
 def stream_files(spark: SparkSession, schema: T.StructType, path: str,
@@ -37,7 +27,7 @@ def stream_files(spark: SparkSession, schema: T.StructType, path: str,
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    hpath, fs = _fs(spark, path)
+    hpath, fs = file_system(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         folder = path.rstrip("/").rsplit("/", 1)[0]
         return reader.option("pathGlobFilter", hpath.getName()).parquet(folder)
@@ -51,17 +41,13 @@ def current_table(spark: SparkSession, source: str, table: str) -> str:
     modification time; when one of them has changed or gone, the table starts anew in another
     folder, so a replaced delivery counts.
     """
-    hpath, fs = _fs(spark, source)
-    files = {}
-    if fs.exists(hpath):
-        found = fs.listFiles(hpath, True)
-        while found.hasNext():
-            f = found.next()
-            files[f.getPath().toString()] = (f.getLen(), f.getModificationTime())
-    seen = f"{table.rstrip('/')}/files"
-    number, noted = 0, {}
-    if path_exists(spark, f"{seen}/_SUCCESS"):
-        rows = spark.read.parquet(seen).collect()
+    files = listed_files(spark, source)
+    # Every change writes a new list beside the old ones, so a job that dies meanwhile loses none.
+    lists = f"{table.rstrip('/')}/files"
+    done = [int(path.split("/")[-2]) for path in listed_files(spark, lists) if path.endswith("/_SUCCESS")]
+    latest, number, noted = max(done, default=0), 0, {}
+    if done:
+        rows = spark.read.parquet(f"{lists}/{latest}").collect()
         number = max((r.number for r in rows), default=0)
         noted = {r.path: (r.length, r.modified) for r in rows}
     if any(files.get(path) != stamp for path, stamp in noted.items()):
@@ -69,7 +55,7 @@ def current_table(spark: SparkSession, source: str, table: str) -> str:
     if files != noted:
         spark.createDataFrame([(number, p, *stamp) for p, stamp in files.items()],
                               "number int, path string, length long, modified long"
-                              ).write.mode("overwrite").parquet(seen)
+                              ).coalesce(1).write.mode("overwrite").parquet(f"{lists}/{latest + 1}")
     return f"{table.rstrip('/')}/version={number}"
 
 
@@ -85,28 +71,43 @@ def write_partial(df: DataFrame, table: str, batch_id: int) -> None:
 def read_partials(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All partials written so far, with their ``batch`` number."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    hpath, fs = _fs(spark, f"{table.rstrip('/')}/batch=*")
+    hpath, fs = file_system(spark, f"{table.rstrip('/')}/batch=*")
     if not fs.globStatus(hpath):
         return spark.createDataFrame([], full)
     return (spark.read.schema(full).option("basePath", table)
             .option("pathGlobFilter", "*.parquet").parquet(f"{table.rstrip('/')}/batch=*"))
 
 
+def write_current(merged: DataFrame, table: str) -> DataFrame:
+    """Write the merged partials as the target table, ``<table>/current``, with one row per key.
+
+    Returns ``merged``, which reads the partials: unlike the target, those are never replaced while
+    someone still reads them.
+    """
+    merged.write.mode("overwrite").parquet(f"{table.rstrip('/')}/current")
+    return merged
+
+
 def run_to_end(stream: DataFrame, table: str,
                partial: Callable[[DataFrame], DataFrame],
-               name: str | None = None) -> StreamingQuery:
+               after: Callable[[], object] | None = None) -> StreamingQuery:
     """Process everything available now into ``table`` and wait for it.
 
-    ``partial`` turns one micro-batch into the rows to store for it.
+    ``partial`` turns one micro-batch into the rows to store for it; ``after`` is called once they are.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_partial(partial(batch), table, batch_id)
+        if after:
+            after()
+
+    return run_batches(stream, table, handle)
+
 
+def run_batches(stream: DataFrame, table: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Hand everything available now to ``handle``, batch by batch; progress is kept in ``table``."""
     writer = (stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint_location(table))
               .trigger(availableNow=True))
-    if name:
-        writer = writer.queryName(name)
     query = writer.start()
     query.awaitTermination()
     return query

@@ -66,12 +66,14 @@ def test_header_with_absurd_size_is_undecodable():
     data = b"\x89PNG\r\n\x1a\n"
     for kind, body in ((b"IHDR", header), (b"IDAT", b"x"), (b"IEND", b"")):
         data += len(body).to_bytes(4, "big") + kind + body + bytes(4)
-    assert summarize_png(data) == UNDECODABLE
+    assert summarize_png(data) == (*UNDECODABLE, None, None, None)
 
 
 def test_genre_lists_and_digits(spark):
-    texts = ["[{'name': 'Drama'}]", "[{'name': 'Drama'}] junk", "[null, {'name': 'War'}]", "[{'id': 1}]"]
+    texts = ["[{'name': 'Drama'}]", "[{'name': 'Drama'}] junk", "[{'name': 'Drama'}] junk]",
+             "[{'name': 'Drama'}]} [", "[null, {'name': 'War'}]", "[{'id': 1}]"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_genres("t").alias("g")).collect()
-    assert [None if r.g is None else [g.name for g in r.g] for r in rows] == [["Drama"], None, ["War"], [None]]
+    assert [None if r.g is None else [g.name for g in r.g] for r in rows] == [
+        ["Drama"], None, None, None, ["War"], [None]]
     digits = spark.createDataFrame([("12",), ("12\n",), ("9" * 30,), ("",)], "t string")
     assert [r[0] for r in digits.select(all_digits("t")).collect()] == [True, False, True, False]
