@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.vectors import compare_cells, longest, matrix, once
 from .setjoin import stored
-from .vectors import compare_cells, longest, matrix, once
 
 #: Rows of a block at most, and blocks at least (for small tables, to use several tasks).
 BLOCK_ROWS, LEAST_BLOCKS = 8_192, 48

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.vectors import compare_cells, finite, longest, matrix, once, shuffle_partitions
 from .setjoin import stored
-from .vectors import compare_cells, finite, longest, matrix, once, shuffle_partitions
 
 #: Rows that the tree is fitted on, at most; all rows are put into the tree.
 SAMPLE_ROWS = 16_384

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.vectors import shuffle_partitions
 from .setjoin import stored
 from .text import mix, prefix_hashes, slices, span_hashes
-from .vectors import shuffle_partitions
 
 #: Bytes of text that are cut into suffixes at once; equal suffixes among them travel as one.
 TEXT_BYTES = 3 << 20
