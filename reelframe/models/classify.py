@@ -12,6 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ def genre_label_index(training: DataFrame) -> DataFrame:
 
 
 def fit_genre_forest(training: DataFrame, seed: int = 42, train: float = 0.75,
-                     trees: int = 10, depth: int = 5, bins: int = 32) -> PipelineModel:
+                     trees: int = 10, depth: int = 5, bins: int = 32,
+                     features: list[str] = FEATURES) -> PipelineModel:
     """Fit label index, features, forest and decoder; the forest sees the train side only.
 
     The label index is fitted on all rows, both sides, so every genre of the
@@ -49,7 +51,7 @@ def fit_genre_forest(training: DataFrame, seed: int = 42, train: float = 0.75,
     """
     indexer = StringIndexer(inputCol="genre", outputCol="genreIndex",
                             stringOrderType="frequencyDesc").fit(training)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="genreIndex",
                                     numTrees=trees, maxDepth=depth, maxBins=bins,
                                     impurity="gini", seed=seed)
@@ -74,6 +76,20 @@ def suggest_genres(model: PipelineModel, posters: DataFrame) -> DataFrame:
     return scoring.transform(posters).select(*posters.columns, "predictionLabel", likely)
 
 
+def fit_genre_tags(posters: DataFrame, genres: list[str], trees: int = 20, depth: int = 5, seed: int = 42
+                   ) -> PipelineModel:
+    """A forest per genre that estimates from the poster's colour how likely a movie carries it.
+
+    ``posters`` has the colour features and ``genres``, an array.  The estimates are columns ``p0``, ``p1``, ...
+    """
+    forests = [RandomForestRegressor(labelCol=f"has{i}", featuresCol="features", predictionCol=f"p{i}", numTrees=trees,
+                                     maxDepth=depth, minInstancesPerNode=20, seed=seed) for i in range(len(genres))]
+    rows = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    labelled = rows.transform(posters).select("features", *[
+        F.array_contains("genres", genre).cast("double").alias(f"has{i}") for i, genre in enumerate(genres)])
+    return PipelineModel([rows, *(forest.fit(labelled) for forest in forests)])
+
+
 def classifier_accuracy(predictions: DataFrame) -> DataFrame:
     """One row: n_test, accuracy (share of rows whose predicted label is the genre)."""
     hit = (F.col("predictionLabel") == F.col("genre")).cast("double")

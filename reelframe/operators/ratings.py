@@ -211,6 +211,22 @@ def rating_id_coverage(movies: DataFrame, ratings: DataFrame) -> DataFrame:
                          "n_movies_unmatched", bad.alias("n_bad_ids"))
 
 
+def rating_id_agreement(movies: DataFrame, latest: DataFrame, min_users: int = 10) -> DataFrame:
+    """One row, n_movies and correlation: do movies that voters of the metadata like also please the raters?
+
+    Near 0, equal ids of ratings and metadata probably name different movies.  A movie's vote comes from
+    its metadata row with the most votes.
+    """
+    vote = F.col("vote_average")
+    votes = (movies.where((F.col("vote_count") >= 1) & ~F.isnan(vote) & vote.between(0, 10))
+             .select(digits_as_long("id").alias("movieId"), "vote_count", "vote_average").where("movieId is not null")
+             .groupBy("movieId").agg(F.max(F.struct("vote_count", "vote_average"))["vote_average"].alias("vote")))
+    rated = (latest.groupBy("movieId").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean"))
+             .where(F.col("n") >= min_users).join(votes, "movieId"))
+    differs = (F.min("vote") < F.max("vote")) & (F.min("mean") < F.max("mean"))
+    return rated.agg(F.count(F.lit(1)).alias("n_movies"), F.when(differs, F.corr("vote", "mean")).alias("correlation"))
+
+
 def movie_year_rating_summary(movies: DataFrame, latest: DataFrame) -> DataFrame:
     """(year, n_movies, n_ratings, mean_rating) of current ratings by release year."""
     years = (movies.select(digits_as_long("id").alias("movieId"),

@@ -43,6 +43,11 @@ def rating_value_profile(spark: SparkSession, root: str) -> DataFrame:
     return rat.rating_value_profile(c.ratings(spark, root))
 
 
+def rating_id_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Whether equal ids in ratings and metadata seem to name the same movies."""
+    return rat.rating_id_agreement(c.movies(spark, root), rat.latest_ratings(c.ratings(spark, root)))
+
+
 def movie_year_rating_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mean current rating of movies by release year."""
     return rat.movie_year_rating_summary(c.movies(spark, root), _latest(spark, root))

@@ -10,10 +10,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import has_poster, image_id
+from ..functions.columns import has_poster, image_id, split_side
+from ..functions.png import HUE_BINS
 from ..models import classify as cls
 from ..models.saved import saved_model
 from ..operators import genres as gen
+from ..operators import posters as pos
+from ..sources.images import file_colours
 from ..sources.tables import table_path
 from . import common as c
 
@@ -61,6 +64,50 @@ def missing_genre_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return cls.suggest_genres(saved_forest(spark, root), coloured.select("id", "img_id", *cls.FEATURES))
 
 
+def genre_tag_probabilities(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """How likely each held-out movie carries each of the top ``k`` genres, from its poster."""
+    m = c.movies(spark, root)
+    listed = (gen.genre_table(m).where(F.col("genre").isNotNull()).groupBy("id")
+              .agg(F.collect_set("genre").alias("genres")))
+    posters = (m.where(has_poster("poster_path")).select("id", image_id("poster_path").alias("img_id")).distinct()
+               .join(listed, "id").join(c.stats(spark, root).select("img_id", *cls.FEATURES), "img_id"))
+    posters = c.cut_lineage(spark, posters.withColumn("side", split_side(F.col("id"))))
+    train = posters.where(F.col("side") == "train")
+    genres = [r.genre for r in c.ranks(spark, root, k).orderBy("genreRank").collect()]
+    if not genres or train.isEmpty():
+        return spark.createDataFrame([], "id string, img_id string, genre string, listed boolean, base_rate double, "
+                                         "probability double")
+    rates = train.agg(*[F.avg(F.array_contains("genres", g).cast("double")) for g in genres]).first()
+    model = cls.fit_genre_tags(train, genres)
+    model.write().overwrite().save(c.out_path(spark, root, "genre_tag_model"))
+    tags = F.explode(F.array(*[F.struct(F.lit(g).alias("genre"), F.array_contains("genres", g).alias("listed"),
+                                        F.lit(rate).alias("base_rate"), F.col(f"p{i}").alias("probability"))
+                               for i, (g, rate) in enumerate(zip(genres, rates))])).alias("t")
+    return model.transform(posters.where(F.col("side") == "test")).select("id", "img_id", tags).select(
+        "id", "img_id", "t.*")
+
+
+def poster_feature_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the genre forest on mean colours, on the spread of hues, and on both."""
+    spread = pos.listed_posters(c.movies(spark, root), file_colours(c.decoded_posters(spark, root)), ["hues", "pixels"])
+    hues = [f"hue{i}" for i in range(HUE_BINS + 1)]
+    shares = spread.select("img_id", *[(F.col("hues")[i] / F.col("pixels")).alias(h) for i, h in enumerate(hues)])
+    training = c.cut_lineage(spark, c.training_set(spark, root).join(shares, "img_id"))
+    sides = cls.with_side(training)
+    common = (sides.where(F.col("side") == "train").groupBy("genre").count()
+              .orderBy(F.desc("count"), "genre").select("genre").first())
+    n_test = sides.where(F.col("side") == "test").count()
+    rows = []
+    for name, features in {"mean": cls.FEATURES, "hues": hues, "both": cls.FEATURES + hues}.items():
+        accuracy = baseline = None
+        if common and n_test:
+            found = cls.classify_held_out(cls.fit_genre_forest(training, features=features), training)
+            accuracy, baseline = found.agg(F.avg((F.col("predictionLabel") == F.col("genre")).cast("double")),
+                                           F.avg((F.col("genre") == common.genre).cast("double"))).first()
+        rows.append((name, n_test, accuracy, baseline))
+    return spark.createDataFrame(rows, "feature_set string, n_test long, accuracy double, baseline_accuracy double")
+
+
 def genre_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Which genres the forest mistakes for which, on the held-out movies."""
     model, predictions = _classified(spark, root)
