@@ -38,14 +38,17 @@ class Encoder:
     """Token ids of texts, as little-endian 32-bit integers, with a memory of words seen.
 
     If the tokenizer's file declares the word split that this class knows, each distinct word
-    is tokenised once; other tokenizers and texts with rare characters go through it whole.
+    is tokenised once; other tokenizers and texts with rare characters or special tokens go through
+    it whole.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         stated = json.loads(definition)
+        whole = [re.escape(t["content"]) for t in stated.get("added_tokens") or []]
+        #: Tokens that the tokenizer finds before it splits a text, in any case.
+        self.whole_tokens = re.compile("|".join(whole) or r"(?!)", re.IGNORECASE)
         steps = (stated.get("normalizer") or {}).get("normalizers", [])
         split = (stated.get("pre_tokenizer") or {}).get("pretokenizers", [{}])[0]
         self.by_word = ([s["type"] for s in steps] == _NORMALIZERS
@@ -55,7 +58,7 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
-        if not self.by_word or _NOT_PLAIN.search(text):
+        if not self.by_word or _NOT_PLAIN.search(text) or self.whole_tokens.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         words = _PLAIN_SPLIT.findall(text.lower())
         try:

@@ -1,8 +1,8 @@
 """Bring similar sets together, so that tasks can compare them exactly.
 
 Sets are stored as sorted 64-bit element hashes.  Two sets of Jaccard
-similarity t or more differ in few elements.  The hash space is cut into more
-ranges than that, so in at least one range both hold exactly the same
+similarity t or more differ in few elements.  The hash space is cut into an
+eighth more ranges than that, so in some ranges both hold exactly the same
 elements.  The hash of each range's elements is therefore a signature that
 every similar pair shares, and that other pairs almost never do, however common
 their single elements are.
@@ -68,7 +68,7 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         row = np.flatnonzero(home + step <= reach)
         level = home[row] + step
         most = (100 - percent) * 2 * (ends[level + 1] - 1) // (100 + percent)  # differences
-        ranges = most + 2
+        ranges = most + 4 + most // 8
         length = sizes[row]
         owner = np.repeat(np.arange(len(row)), length)
         firsts = np.cumsum(sizes) - sizes
@@ -80,8 +80,9 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         salt = level[owner[cut]] << 32 | place[cut]
         owners.append(row[owner[cut]])
         found.append(mix(total + mix(salt.astype(np.uint64))))
-        # A pair may agree only in ranges that are empty in both.  Such sets have many empty
-        # ranges; their first elements are signatures too, as many as leave one in common.
+        # A pair agrees in ``ranges - most`` ranges at least, but those may all be empty in both.  The
+        # few sets with so many empty ranges need their first elements as signatures too, as many as
+        # leave one in common.
         filled = np.bincount(owner[cut], minlength=len(row))
         sparse = ranges - filled >= ranges - most
         first = np.arange(len(owner)) - np.repeat(np.cumsum(length) - length, length)

@@ -71,18 +71,21 @@ def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def fold_table(word_bytes) -> bytes:
-    """Translation table: word bytes with A-Z lower-cased, all others to zero."""
+    """Translation table: word bytes with A-Z lower-cased, all others to zero.
+
+    A zero byte that belongs to words becomes 255, which UTF-8 never uses.
+    """
     table = bytearray(256)
     for b in range(256):
         low = b + 32 if 65 <= b <= 90 else b
-        table[b] = low if word_bytes(low) else 0
+        table[b] = (low or 255) if word_bytes(low) else 0
     return bytes(table)
 
 
 #: ASCII letters and digits and every non-ASCII character belong to words.
 ALNUM = fold_table(lambda b: 48 <= b <= 57 or 97 <= b <= 122 or b >= 128)
-#: Everything but ASCII white space (space, \t to \r) and the zero byte belongs to words.
-NOT_SPACE = fold_table(lambda b: b not in (0, 9, 10, 11, 12, 13, 32))
+#: Everything but ASCII white space (space, \t to \r) belongs to words.
+NOT_SPACE = fold_table(lambda b: b not in (9, 10, 11, 12, 13, 32))
 
 
 class Words(NamedTuple):

@@ -85,13 +85,17 @@ def _rows(words: list[np.ndarray], vocabulary: np.ndarray) -> tuple[np.ndarray,
     return text[known], at[known]
 
 
+#: Log-odds of a text that nothing speaks against.
+NEVER = -50.0
+
+
 def fit_words(words: list[np.ndarray], toxic: np.ndarray, max_words: int = 2000,
               min_texts: int = 3, ridge: float = 2e-5, fairness: float = 1.0,
               steps: int = 600) -> ToxicityModel:
     """Fit the model to texts given as arrays of distinct word hashes."""
     n = len(words)
     if not n:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), NEVER)
     toxic = np.asarray(toxic, dtype=float)
     flat, inverse, count = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
     text = np.repeat(np.arange(n), [len(w) for w in words])
@@ -138,8 +142,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", column
                  label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS, **options) -> ToxicityModel:
     """Fit the model to a repeatable sample of at most ``max_rows`` labelled documents.
 
-    Rows with a null label or without a document are left out.  Without any labelled row the
-    model scores every text 0.5.
+    Rows with a null label or without a document are left out.  Without any labelled row nothing
+    is known to be toxic, so the model scores every text (nearly) 0.
     """
     sample = (labels.where(F.col(label).isNotNull())
               .select(F.col(key).alias("_key"), F.col(label).cast("double").alias("_label"))

@@ -7,9 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from reelframe.llm import (contamination, fingerprints, jaccard, language, likelihood, lines, packing,
                            secrets, substrings, toxicity)
+from reelframe.llm.jaccard import near_duplicates
+from reelframe.llm.setjoin import signatures
 from reelframe.llm.text import ALNUM, hash_words
 
 DOCS = "doc_id long, text string, score string, n_words string"  # the last two clash with new columns
@@ -270,3 +273,37 @@ def test_words_are_hashed_by_content():
     found = hash_words([b"Ab, cd", b"", b"cd ab"], ALNUM)
     assert found.bounds.tolist() == [0, 2, 2, 4]
     assert found.hashes[0] == found.hashes[3] and found.hashes[1] == found.hashes[2]
+
+
+def test_words_may_hold_a_zero_byte(spark):
+    docs = spark.createDataFrame([(1, "a\0b c d"), (2, "a b c d"), (3, "a\0b c d")], "doc_id long, text string")
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, size=3, percent=90).collect()}
+    assert rows == {1: (1, 1), 2: (2, 2), 3: (1, 1)}
+
+
+def test_special_tokens_are_found_in_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path) as file:
+        encode = packing.Encoder(file.read())
+    whole = Tokenizer.from_file(path)
+    for text in ("hello <|endoftext|> world", "a <|EndOfText|> b", "it's <|startoftext|>\u4e00"):
+        assert np.frombuffer(encode(text), dtype="<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_nothing_is_toxic_without_labels(spark):
+    docs = spark.createDataFrame([(1, "you idiot"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
+    assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels)).count() == 2
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    for size in (1, 5, 30, 400, 3000):
+        base = np.unique(rng.integers(0, 1 << 63, size * 2, dtype=np.uint64))[:size]
+        differ = size * (100 - percent) // (100 + percent)
+        other = np.unique(np.concatenate([base[differ:], rng.integers(0, 1 << 63, differ, dtype=np.uint64)]))
+        assert 100 * len(np.intersect1d(base, other)) >= percent * len(np.union1d(base, other))
+        owner, found = signatures(np.concatenate([base, other]), np.array([len(base), len(other)]), percent)
+        assert np.intersect1d(found[owner == 0], found[owner == 1]).size
+        assert len(found) < 2 * size * (100 - percent) // 20 + 60
