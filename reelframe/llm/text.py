@@ -101,7 +101,8 @@ class Words(NamedTuple):
 
 def hash_words(texts: list[bytes], fold: bytes) -> Words:
     """Find and hash the words of ``texts``, folded by a table of :func:`fold_table`."""
-    data = np.frombuffer(b"\0".join(texts).translate(fold) + b"\0", dtype=np.uint8)
+    # A space parts texts, as no table counts it among word bytes.
+    data = np.frombuffer(b" ".join(texts).translate(fold) + b"\0", dtype=np.uint8)
     inside = np.zeros(len(data) + 1, dtype=np.int8)
     inside[1:] = data != 0
     edges = np.flatnonzero(np.diff(inside))

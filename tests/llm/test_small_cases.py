@@ -13,7 +13,7 @@ from reelframe.llm import (contamination, fingerprints, jaccard, language, likel
                            secrets, substrings, toxicity)
 from reelframe.llm.jaccard import near_duplicates
 from reelframe.llm.setjoin import signatures
-from reelframe.llm.text import ALNUM, hash_words
+from reelframe.llm.text import ALNUM, NOT_SPACE, hash_words
 
 DOCS = "doc_id long, text string, score string, n_words string"  # the last two clash with new columns
 
@@ -47,6 +47,15 @@ def shingles(text, n, size):
     return {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} or ({tuple(w)} if w and size else set())
 
 
+@pytest.mark.parametrize("fold", [ALNUM, NOT_SPACE])
+def test_words_end_with_their_text(fold):
+    texts = [b"one two", b"", b"two", b" three\n", b"one"]
+    together = hash_words(texts, fold)
+    alone = [hash_words([t], fold).hashes.tolist() for t in texts]
+    assert [together.hashes[a:b].tolist() for a, b in zip(together.bounds[:-1], together.bounds[1:])] == alone
+    assert [len(a) for a in alone] == [2, 0, 1, 1, 1]
+
+
 def test_near_duplicates(odd_docs, no_docs):
     rows = [(i, t) for i, t in texts_by_id(odd_docs) if i is not None]
     sets = [shingles(t, 3, True) for _, t in rows]
