@@ -89,16 +89,23 @@ def test_short_repeated_lines(spark):
     assert found == {0: (texts[0], 0), 1: ("Read less\n", 2), 2: ("a b c d", 2)}
 
 
-def test_later_matches_equal_all_pairs():
-    pick = np.random.default_rng(3)
-    for _ in range(30):
-        base = [pick.integers(0, 400, 20).astype(np.uint64) for _ in range(4)]
-        sets = [np.unique(np.where(pick.random(20) < 0.08, pick.integers(0, 400, 20), b)).astype(np.uint64)
-                for b in base for _ in range(6)]
-        order = [(int(k),) for k in pick.permutation(len(sets))]
-        expected = {x for x in range(len(sets)) for y in range(len(sets)) if order[y] < order[x]
-                    and 100 * len(np.intersect1d(sets[x], sets[y])) >= 80 * len(np.union1d(sets[x], sets[y]))}
-        assert set(lines.later_matches(sets, order, 80)) == expected
+@pytest.mark.parametrize("window", [2, lines.WINDOW])
+def test_repeated_lines_equal_all_pairs(spark, window):
+    pick = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(25):
+        base = pick.choices(vocabulary, k=pick.choice([1, 3, 5, 12, 25, 60]))
+        for _ in range(pick.choice([1, 4, 12])):
+            texts.append(" ".join(pick.choice(vocabulary) if pick.random() < 0.08 else w for w in base))
+    pick.shuffle(texts)
+    docs = ["\n".join(texts[i:i + 5]) for i in range(0, len(texts), 5)]
+    placed = [((i, j), set(t.split())) for i, d in enumerate(docs) for j, t in enumerate(d.split("\n"))]
+    expected = {x for x, a in placed for y, b in placed if y < x and 100 * len(a & b) >= 80 * len(a | b)}
+    rows = spark.createDataFrame([(i, i, d) for i, d in enumerate(docs)], "row long, key long, text string")
+    found = lines.repeated_lines(rows.repartition(4), window=window).collect()
+    assert {(r.row, n) for r in found for n in r.lines} == expected
+    assert len(expected) > 50
 
 
 def test_suffix_array():
