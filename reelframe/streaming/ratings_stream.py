@@ -1,9 +1,10 @@
 """Streaming jobs over the ratings feed.
 
-The feed is read with ``readStream`` as files arrive.  Exact repeats are
-dropped by Spark's own streaming deduplication on the event key (its state
-is checkpointed, so a restart neither forgets nor recounts an event).  Each
-micro-batch is then reduced to a small partial result, written to a
+The feed is read with ``readStream`` as files arrive.  Each micro-batch's new
+events are stored, and exact repeats are dropped by a join with the events of
+earlier batches, so what was seen takes storage and not the executors' memory,
+and a restart neither forgets nor recounts an event.  The new events are then
+reduced to a small partial result, written to a
 :mod:`~reelframe.streaming.sink` table, and readers merge the partials per
 key.  Late rows need no watermark: their partial lands in their own day,
 movie, pair or session whenever they arrive.
@@ -11,13 +12,16 @@ movie, pair or session whenever they arrive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.ratings import EVENT_KEY, binned_ratings, rating_reason
 from ..sources.tables import RATINGS_SCHEMA
-from .sink import read_partials, run_to_end, stream_files, write_current
+from .sink import read_partials, run_batches, run_to_end, stream_files, write_current, write_partial
 
 
 def ratings_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,6 +34,27 @@ def valid_distinct_events(stream: DataFrame) -> DataFrame:
     return stream.where(rating_reason(stream).isNull()).dropDuplicates(EVENT_KEY)
 
 
+def new_events(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """The batch's valid events whose key no earlier batch had, each once, as stored under ``table``."""
+    events = f"{table.rstrip('/')}/events"
+    new = batch.where(rating_reason(batch).isNull()).dropDuplicates(EVENT_KEY)
+    if batch_id:
+        seen = read_partials(spark, events, RATINGS_SCHEMA).where(F.col("batch") < batch_id)
+        seen = seen.select(*[F.col(k).alias(f"seen_{k}") for k in EVENT_KEY])
+        new = new.join(seen, [F.col(k).eqNullSafe(F.col(f"seen_{k}")) for k in EVENT_KEY], "left_anti")
+    write_partial(new, events, batch_id)
+    return spark.read.schema(RATINGS_SCHEMA).parquet(f"{events}/batch={batch_id}")
+
+
+def run_events(spark: SparkSession, ratings_path: str, table: str, partial: Callable[[DataFrame], DataFrame],
+               files_per_batch: int | None = None) -> StreamingQuery:
+    """Process the files available now into ``table``; ``partial`` sees each valid event once."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_partial(partial(new_events(spark, batch, table, batch_id)), table, batch_id)
+
+    return run_batches(ratings_stream(spark, ratings_path, files_per_batch), table, handle)
+
+
 # --------------------------------------------------------------- histogram
 
 HISTOGRAM_PARTIAL = T.StructType([T.StructField("movieId", T.LongType()),
@@ -131,8 +156,7 @@ def read_movie_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_movie_counts(spark: SparkSession, ratings_path: str, table: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    events = valid_distinct_events(ratings_stream(spark, ratings_path, files_per_batch))
-    run_to_end(events, table, movie_partial)
+    run_events(spark, ratings_path, table, movie_partial, files_per_batch)
     return write_current(read_movie_counts(spark, table), table)
 
 

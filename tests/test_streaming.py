@@ -111,6 +111,18 @@ def test_sessions_gap_rule(spark, scratch):
     assert out == [(1, 2), (1, 2), (2, 1)]
 
 
+def test_repeats_of_earlier_batches_need_no_state(spark, scratch):
+    feed, table = os.path.join(scratch, "feed"), os.path.join(scratch, "t")
+    os.makedirs(feed)
+    # made-up events: the second file repeats one of the first, and one without a time
+    for name, users, times in (("a", [1, 2, 3], [0, 60, None]), ("b", [2, 3, 4], [60, None, 60])):
+        pd.DataFrame({"userId": users, "movieId": 7, "rating": 3.0, "timestamp": pd.array(times, "Int64")}
+                     ).to_parquet(os.path.join(feed, f"{name}.parquet"))
+        got = rs.stream_movie_counts(spark, feed, table)
+    assert [(r.movieId, r.n_events, r.n_users) for r in got.collect()] == [(7, 4, 4)]
+    assert "state" not in os.listdir(os.path.join(table, "_checkpoint"))
+
+
 def test_poster_stats_incremental_matches_batch(spark, odd, scratch):
     cache = os.path.join(scratch, "cache")
     table = pd.read_parquet(os.path.join(odd, "poster_files.parquet"))
