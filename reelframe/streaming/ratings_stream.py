@@ -98,8 +98,7 @@ def hourly_partial(batch: DataFrame) -> DataFrame:
 def stream_hourly_activity(spark: SparkSession, ratings_path: str, table: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """(weekday, hour, n_events) over all distinct valid events, in UTC."""
-    events = valid_distinct_events(ratings_stream(spark, ratings_path, files_per_batch))
-    run_to_end(events, table, hourly_partial)
+    run_events(spark, ratings_path, table, hourly_partial, files_per_batch)
     merged = read_partials(spark, table, HOURLY_PARTIAL).groupBy("weekday", "hour").agg(F.sum("k").alias("n_events"))
     return write_current(merged, table)
 
