@@ -127,8 +127,7 @@ def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_daily_counts(spark: SparkSession, ratings_path: str, table: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    events = valid_distinct_events(ratings_stream(spark, ratings_path, files_per_batch))
-    run_to_end(events, table, daily_partial)
+    run_events(spark, ratings_path, table, daily_partial, files_per_batch)
     return write_current(read_daily_counts(spark, table), table)
 
 
