@@ -242,6 +242,5 @@ def read_sessions(spark: SparkSession, table: str, gap: int = 1800) -> DataFrame
 def stream_sessions(spark: SparkSession, ratings_path: str, table: str, gap: int = 1800,
                     files_per_batch: int | None = None) -> DataFrame:
     """Sessionize each user's distinct valid events as they stream in."""
-    events = valid_distinct_events(ratings_stream(spark, ratings_path, files_per_batch))
-    run_to_end(events, table, session_partial(gap))
+    run_events(spark, ratings_path, table, session_partial(gap), files_per_batch)
     return write_current(read_sessions(spark, table, gap), table)
