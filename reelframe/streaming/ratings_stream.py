@@ -29,11 +29,6 @@ def ratings_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return stream_files(spark, RATINGS_SCHEMA, path, files_per_batch)
 
 
-def valid_distinct_events(stream: DataFrame) -> DataFrame:
-    """Valid events, each event key once across the whole stream."""
-    return stream.where(rating_reason(stream).isNull()).dropDuplicates(EVENT_KEY)
-
-
 def new_events(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     """The batch's valid events whose key no earlier batch had, each once, as stored under ``table``."""
     events = f"{table.rstrip('/')}/events"
@@ -185,8 +180,7 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
 def stream_latest(spark: SparkSession, ratings_path: str, table: str,
                   files_per_batch: int | None = None) -> DataFrame:
     """Upsert each user's current rating per movie into ``table``."""
-    events = valid_distinct_events(ratings_stream(spark, ratings_path, files_per_batch))
-    run_to_end(events, table, latest_partial)
+    run_events(spark, ratings_path, table, latest_partial, files_per_batch)
     return write_current(read_latest(spark, table), table)
 
 
