@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from oracle_compare import normalize
 from reelframe.operators import posters as pos
 from reelframe.operators import ratings as rat
-from reelframe.plans import prepare, streams
+from reelframe.plans import common, prepare, streams
+from reelframe.session import path_exists
 from reelframe.sources.tables import read_metadata, read_poster_files, read_ratings
 from reelframe.streaming import poster_stream as ps
 from reelframe.streaming import ratings_stream as rs
@@ -147,3 +148,16 @@ def test_upsert_job_is_idempotent(spark, odd):
     first = rows(prepare.ratings_latest_upsert(spark, odd))
     again = rows(prepare.ratings_latest_upsert(spark, odd))
     assert first == again
+
+
+def test_upsert_job_merges_later_deliveries(spark, scratch):
+    feed = os.path.join(scratch, "tables", "ratings.parquet")
+    os.makedirs(feed)
+    # made-up events: the second delivery repeats an event and replaces the rating of user 1
+    for name, users, ratings, times in (("a", [1, 2], [3.0, 4.0], [5, 6]), ("b", [1, 2], [1.5, 4.0], [9, 6])):
+        pd.DataFrame({"userId": users, "movieId": 7, "rating": ratings, "timestamp": times}
+                     ).to_parquet(os.path.join(feed, f"{name}.parquet"))
+        got = prepare.ratings_latest_upsert(spark, os.path.join(scratch, "tables"))
+    assert sorted((r.userId, r.rating, r.n_events) for r in got.collect()) == [(1, 1.5, 2), (2, 4.0, 1)]
+    table = common.stream_path(spark, os.path.join(scratch, "tables"), "ratings_latest", feed)
+    assert path_exists(spark, f"{table}/_checkpoint/offsets") and not path_exists(spark, f"{table}/_checkpoint/state")
