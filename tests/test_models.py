@@ -98,3 +98,15 @@ def test_confusion_matrix_counts_every_pair(spark):
     assert {tuple(r) for r in found.collect()} == {
         ("Drama", "Drama", 2, 3, 200 / 3), ("Drama", "Comedy", 1, 3, 100 / 3),
         ("Comedy", "Drama", 0, 0, None), ("Comedy", "Comedy", 0, 0, None)}
+
+
+def test_model_blocks_follow_the_ratings(spark, monkeypatch):
+    from reelframe.models import recommend as rec
+    ratings = spark.range(4000).selectExpr("id % 200 userId", "id % 37 movieId", "cast(id % 5 + 1 as double) rating")
+    asked = []
+    fit = rec.ALS.fit
+    monkeypatch.setattr(rec.ALS, "fit", lambda als, rows: asked.append(als.getNumUserBlocks()) or fit(als, rows))
+    monkeypatch.setattr(rec, "BLOCK_RATINGS", 200)
+    rec.fit_als(ratings, max_iter=1)
+    rec.fit_als(ratings.limit(100), max_iter=1)
+    assert asked == [20, 10]
