@@ -55,6 +55,48 @@ def test_active_users_in_pieces_change_nothing(spark, monkeypatch):
     assert len(whole) == 120 and max(r[0] for r in whole) == 29
 
 
+@pytest.mark.parametrize("block", [1 << 22, 700])
+def test_best_items_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(alike, "BLOCK_ITEMS", block)
+    random = np.random.default_rng(3)
+    items = random.normal(size=(2_000, 6)) * random.uniform(0, 3, size=(2_000, 1))
+    users = np.concatenate([random.normal(size=(40, 6)), np.zeros((1, 6))])
+    products = users @ items.T
+    seen = [np.argsort(-row)[:3 * u].tolist() for u, row in enumerate(products)]
+    asked = spark.createDataFrame([(u, v.tolist(), s) for u, (v, s) in enumerate(zip(users, seen))],
+                                  "userId long, vector array<double>, seen array<long>")
+    table = spark.createDataFrame([(m, v.tolist()) for m, v in enumerate(items)], "movieId long, vector array<double>")
+    found = alike.best_items(asked, table, 5).toPandas().sort_values(["userId", "rank"])
+    assert found["rank"].tolist() == [1, 2, 3, 4, 5] * len(users)
+    assert np.allclose(found.score, products[found.userId, found.movieId])
+    for u, part in found.groupby("userId"):
+        assert not set(part.movieId) & set(seen[u])
+        assert np.allclose(part.score, np.sort(np.delete(products[u], seen[u]))[::-1][:5])
+
+
+def test_users_visit_few_tasks_and_few_items(spark, monkeypatch):
+    items = spark.range(20_000).selectExpr("id as movieId", "array(double(id), 1D) as vector")
+    users = spark.range(50).selectExpr("id as userId", "array(1D, double(id)) as vector", "array(5L) as seen")
+    asked = []
+    whole = alike.compare_cells
+    monkeypatch.setattr(alike, "compare_cells", lambda rows, queries, *more: asked.append(queries.count())
+                        or whole(rows, queries, *more))
+    assert alike.best_items(users, items, 3).where("movieId >= 19997").count() == 150
+    assert asked == [50]
+    lengths = np.arange(20_000, 0, -1.0)
+
+    class Rows(np.ndarray):
+        read = 0
+
+        def __getitem__(self, at):
+            Rows.read = max(Rows.read, at.stop)
+            return np.asarray(self)[at]
+
+    none = np.zeros(0, np.int64)
+    at, _ = alike._greatest_products(np.ones((4, 1)), lengths[:, None].view(Rows), lengths, none, none, 3)
+    assert (at == [0, 1, 2]).all() and Rows.read < 1_000
+
+
 def test_hues_of_known_pixels(spark):
     colours = [(255, 0, 0), (0, 255, 0), (0, 0, 255), (9, 9, 9), (255, 0, 128), (200, 100, 0)]
     want = {0: 1, 1: 1, 4: 1, 8: 1, -1: 1, 10: 1}
