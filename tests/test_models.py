@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reelframe.models.recommend import fit_als
 from reelframe.plans import explore, genre_model, recommender
 
 
@@ -110,3 +111,17 @@ def test_model_blocks_follow_the_ratings(spark, monkeypatch):
     rec.fit_als(ratings, max_iter=1)
     rec.fit_als(ratings.limit(100), max_iter=1)
     assert asked == [20, 10]
+
+
+def test_a_fit_removes_the_files_of_its_exchanges(spark):
+    ratings = spark.range(3_000).selectExpr("id % 60 as userId", "id * 7 % 90 as movieId", "double(1 + id % 5) as rating")
+    folder = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def exchanged() -> set[str]:
+        files = folder.getAllFiles()
+        names = [files.apply(i).getName() for i in range(files.size())]
+        return {n.split("_")[1] for n in names if n.startswith("shuffle_") and n.endswith(".data")}
+
+    before = exchanged()
+    model = fit_als(ratings)
+    assert model.userFactors.count() == 60 and len(exchanged() - before) < 8
