@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.ratings import EVENT_KEY, binned_ratings, rating_reason
 from ..sources.tables import RATINGS_SCHEMA
-from .sink import read_partials, run_batches, run_to_end, stream_files, write_current, write_partial
+from .sink import count_batches, read_partials, run_batches, run_to_end, stream_files, write_current, write_partial
 
 
 def ratings_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -171,7 +171,12 @@ def latest_partial(batch: DataFrame) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    return (read_partials(spark, table, LATEST_PARTIAL).groupBy("userId", "movieId")
+    """The current ratings; the partial of a single batch has a row per pair already and needs no merge."""
+    partials = read_partials(spark, table, LATEST_PARTIAL)
+    if count_batches(spark, table) == 1:
+        return partials.select("userId", "movieId", "rating", F.timestamp_seconds("ts").alias("last_time"),
+                               F.col("k").alias("n_events"))
+    return (partials.groupBy("userId", "movieId")
             .agg(F.max_by("rating", "ts").alias("rating"),
                  F.timestamp_seconds(F.max("ts")).alias("last_time"),
                  F.sum("k").alias("n_events")))

@@ -71,13 +71,18 @@ def write_partial(df: DataFrame, table: str, batch_id: int) -> None:
 def read_partials(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """All partials written so far, with their ``batch`` number."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    hpath, fs = file_system(spark, f"{table.rstrip('/')}/batch=*")
-    if not fs.globStatus(hpath):
+    if not count_batches(spark, table):
         return spark.createDataFrame([], full)
     return (spark.read.schema(full).option("basePath", table)
             .option("pathGlobFilter", "*.parquet").parquet(f"{table.rstrip('/')}/batch=*"))
 
 
+def count_batches(spark: SparkSession, table: str) -> int:
+    """How many batches have written their partial result."""
+    hpath, fs = file_system(spark, f"{table.rstrip('/')}/batch=*")
+    return len(fs.globStatus(hpath) or ())
+
+
 def write_current(merged: DataFrame, table: str) -> DataFrame:
     """Write the merged partials as the target table, ``<table>/current``, with one row per key.
 

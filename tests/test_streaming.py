@@ -12,7 +12,7 @@ from reelframe.operators import posters as pos
 from reelframe.operators import ratings as rat
 from reelframe.plans import common, prepare, streams
 from reelframe.session import path_exists
-from reelframe.sources.tables import read_metadata, read_poster_files, read_ratings
+from reelframe.sources.tables import RATINGS_SCHEMA, read_metadata, read_poster_files, read_ratings
 from reelframe.streaming import poster_stream as ps
 from reelframe.streaming import ratings_stream as rs
 
@@ -161,3 +161,15 @@ def test_upsert_job_merges_later_deliveries(spark, scratch):
     assert sorted((r.userId, r.rating, r.n_events) for r in got.collect()) == [(1, 1.5, 2), (2, 4.0, 1)]
     table = common.stream_path(spark, os.path.join(scratch, "tables"), "ratings_latest", feed)
     assert path_exists(spark, f"{table}/_checkpoint/offsets") and not path_exists(spark, f"{table}/_checkpoint/state")
+
+
+def test_current_ratings_of_one_delivery_need_no_merge(spark, scratch):
+    feed = spark.createDataFrame([(1, 2, 3.0, 10), (1, 2, 4.0, 20), (1, 2, 4.0, 20), (2, 2, 1.0, 5)], RATINGS_SCHEMA)
+    source, table = os.path.join(scratch, "feed"), os.path.join(scratch, "latest")
+    for mode, want in (("overwrite", {(1, 2, 4.0, 2), (2, 2, 1.0, 1)}), ("append", {(1, 2, 5.0, 3), (2, 2, 1.0, 1)})):
+        feed.coalesce(1).write.mode(mode).parquet(source)
+        found = rs.stream_latest(spark, source, table)
+        assert {(r.userId, r.movieId, r.rating, r.n_events) for r in found.collect()} == want
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert ("Exchange" in plan) == (mode == "append")
+        feed = spark.createDataFrame([(1, 2, 4.0, 20), (1, 2, 5.0, 30)], RATINGS_SCHEMA)
