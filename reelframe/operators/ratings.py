@@ -25,14 +25,27 @@ def rating_reason(ratings: DataFrame):
             .when(~valid_rating("rating"), F.lit("bad_rating")))
 
 
+#: Rows of the feed that one task searches for repeated events at a time.
+TASK_ROWS = 250_000
+
+
+def _distinct_events(ratings: DataFrame) -> DataFrame:
+    """The feed's valid events, each once, with those of a (userId, movieId) pair in one partition.
+
+    The number of partitions follows the feed, so that what a task holds in memory does not.
+    """
+    valid = ratings.where(rating_reason(ratings).isNull())
+    tasks = max(1, -(-ratings.count() // TASK_ROWS))
+    return valid.repartition(tasks, "userId", "movieId").dropDuplicates(EVENT_KEY)
+
+
 def clean_events(ratings: DataFrame) -> DataFrame:
     """(userId, movieId, rating, event_time): distinct valid events.
 
     Rows equal in (userId, movieId, timestamp) are copies, so deduplicating
     on those three keeps one row per event.
     """
-    valid = ratings.where(rating_reason(ratings).isNull())
-    return (valid.dropDuplicates(EVENT_KEY)
+    return (_distinct_events(ratings)
             .select(F.col("userId").cast("int").alias("userId"),
                     F.col("movieId").cast("int").alias("movieId"),
                     "rating",
@@ -52,9 +65,7 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     the event key and the per-pair aggregate both reuse that partitioning, so
     the plan shuffles once.  The latest event wins whatever the arrival order.
     """
-    valid = ratings.where(rating_reason(ratings).isNull())
-    events = valid.repartition("userId", "movieId").dropDuplicates(EVENT_KEY)
-    return (events.groupBy("userId", "movieId")
+    return (_distinct_events(ratings).groupBy("userId", "movieId")
             .agg(F.max_by("rating", "timestamp").alias("rating"),
                  F.max("timestamp").alias("ts"),
                  F.count(F.lit(1)).alias("n_events"))

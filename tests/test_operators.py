@@ -139,3 +139,11 @@ def test_genre_cooccurrence_brute_force(spark, data_dir):
             want[(a, b)] = want.get((a, b), 0) + 1
     got = {(r.genre_a, r.genre_b): r.n_movies for r in gen.genre_cooccurrence(genres).collect()}
     assert got == want
+
+
+def test_tasks_follow_the_feed(spark, monkeypatch):
+    feed = spark.range(4_000).selectExpr("id % 50 as userId", "id % 400 as movieId", "3.5D as rating", "id as timestamp")
+    monkeypatch.setattr(rat, "TASK_ROWS", 100)
+    latest = rat.latest_ratings(feed.union(feed))
+    assert latest.rdd.getNumPartitions() == rat.clean_events(feed.union(feed)).rdd.getNumPartitions() == 80
+    assert {(r.n_events, r.rating) for r in latest.collect()} == {(10, 3.5)} and latest.count() == 400
