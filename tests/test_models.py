@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reelframe.models.recommend import fit_als
+from reelframe.models.recommend import fit_als, recommend_all
 from reelframe.plans import explore, genre_model, recommender
 
 
@@ -125,3 +125,10 @@ def test_a_fit_removes_the_files_of_its_exchanges(spark):
     before = exchanged()
     model = fit_als(ratings)
     assert model.userFactors.count() == 60 and len(exchanged() - before) < 8
+
+
+def test_recommendations_score_as_the_model_does(spark):
+    ratings = spark.range(4_000).selectExpr("id % 70 as userId", "id * 7 % 130 as movieId", "double(1 + id * id % 5) as rating")
+    model = fit_als(ratings)
+    own = {(r.userId, i + 1): m.rating for r in model.recommendForAllUsers(10).collect() for i, m in enumerate(r.recommendations)}
+    assert {(r.userId, r["rank"]): r.score for r in recommend_all(model, 10).collect()} == own and len(own) == 700
