@@ -38,6 +38,16 @@ def test_nearest_by_angle_stays_within_its_slack(spark, scratch, monkeypatch, fi
     assert found["id"].nunique() == 900
 
 
+def test_close_neighbours_end_the_search(spark, scratch, monkeypatch):
+    monkeypatch.setattr(alike, "CELL_ROWS", 64)
+    rng = np.random.default_rng(6)
+    rows = np.concatenate([[1.0, 2.0, 3.0] + rng.normal(size=(1_000, 3)) / 50, np.eye(3)[:1]])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id long, vector array<float>")
+    assert alike.nearest_by_angle(table, os.path.join(scratch, "close"), k=5).count() == 5_005
+    near = spark.read.parquet(os.path.join(scratch, "close", "near"))
+    assert [r.id for r in near.where("open").collect()] == [1_000]  # only the lone vector looks beyond its group
+
+
 def test_few_vectors_and_none(spark, scratch):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 2.0])], "id long, vector array<float>")
     found = alike.nearest_by_angle(table, os.path.join(scratch, "few")).orderBy("id").collect()
