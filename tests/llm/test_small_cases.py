@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from reelframe.llm import (contamination, fingerprints, jaccard, language, likelihood, lines, packing,
-                           secrets, substrings, toxicity)
+                           secrets, setjoin, substrings, toxicity)
 from reelframe.llm.jaccard import near_duplicates
 from reelframe.llm.setjoin import signatures
 from reelframe.llm.text import ALNUM, NOT_SPACE, hash_words
@@ -131,6 +131,21 @@ def test_repeated_bytes(odd_docs, no_docs):
     assert substrings.remove_repeats(no_docs).count() == 0
 
 
+def test_repeats_with_copied_rows_and_split_groups(spark, monkeypatch):
+    monkeypatch.setattr(setjoin, "GROUP_BYTES", 600)
+    passage = words(60, 1)[:160]
+    texts = [words(20, i) + passage[i % 7:150 + i % 5] + words(20, 100 + i) for i in range(2, 40)]
+    rows = [(i, t) for i, t in enumerate(texts)] * 2
+    docs = spark.createDataFrame(rows[::-1], "doc_id long, text string").repartition(5)
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        gone = {a + n for a in range(len(text) - 99) if text[a:a + 100] in seen for n in range(100)}
+        seen |= {text[a:a + 100] for a in range(len(text) - 99)}
+        expected[i] = "".join(c for n, c in enumerate(text) if n not in gone).encode()
+    found = substrings.remove_repeats(docs).collect()
+    assert len(found) == 76 and {r.doc_id: bytes(r.kept) for r in found} == expected
+
+
 def test_benchmark_leaks(spark, odd_docs, no_docs):
     item = words(60, 1).split()
     items = spark.createDataFrame([("a", " ".join(item[5:25]).upper()), ("b", "one"), ("c", None), (None, "zz yy"),
