@@ -66,8 +66,13 @@ def compare_cells(rows: DataFrame, queries: DataFrame, schema: str,
     ``compare`` gets the queries in batches.  Cells without rows or without queries give nothing.
     Cells numbered from 0 to ``cells`` - 1, if given, each get a task of their own.
     """
-    both = rows.withColumn("asks", F.lit(False)).unionByName(
-        queries.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+    def with_lists(part: DataFrame, other: DataFrame) -> DataFrame:
+        """``part`` with empty lists for those only ``other`` has: each null list costs a pass over its batch."""
+        return part.select("*", *[F.array().cast(f.dataType).alias(f.name) for f in other.schema
+                                  if f.dataType.typeName() == "array" and f.name not in part.columns])
+
+    both = with_lists(rows, queries).withColumn("asks", F.lit(False)).unionByName(
+        with_lists(queries, rows).withColumn("asks", F.lit(True)), allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, ready = None, [], None

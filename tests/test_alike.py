@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pngmaker import png
@@ -11,6 +12,7 @@ from reelframe.models.saved import saved_model
 from reelframe.operators import alike
 from reelframe.operators.catalog import colour_separation
 from reelframe.operators.posters import hue_histogram
+from reelframe.operators.vectors import compare_cells
 from reelframe.plans import genre_model, recommender
 from reelframe.sources import images
 from reelframe.sources.tables import POSTER_FILES_SCHEMA
@@ -176,3 +178,15 @@ def test_suggestions_and_settings(spark, data_dir):
     errors = recommender.als_settings_comparison(spark, root, factors=(10,), regs=(0.05, 0.1)).toPandas()
     assert errors.n_scored.nunique() == errors.baseline_rmse.nunique() == 1 and len(errors) == 2
     assert errors[errors.regParam == 0.1].rmse.item() < 0.9 * errors.baseline_rmse[0]
+
+
+def test_lists_of_one_side_are_never_null(spark):
+    items = spark.range(3).selectExpr("0L as cell", "id as movieId", "array(1D) as vector")
+    users = spark.range(5).selectExpr("0L as cell", "id as userId", "array(1L) as seen")
+
+    def count_nulls(held, batch):
+        nulls = held["seen"].null_count + batch.column("vector").null_count
+        return pa.RecordBatch.from_arrays([pa.array([nulls])], names=["n"])
+
+    found = compare_cells(items, users, "n long", lambda held: held, count_nulls).collect()
+    assert found and not any(r.n for r in found)
