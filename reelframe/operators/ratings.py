@@ -29,14 +29,14 @@ def rating_reason(ratings: DataFrame):
 TASK_ROWS = 250_000
 
 
-def _distinct_events(ratings: DataFrame) -> DataFrame:
-    """The feed's valid events, each once, with those of a (userId, movieId) pair in one partition.
+def _valid_events(ratings: DataFrame) -> DataFrame:
+    """The feed's valid events, copies included, with those of a (userId, movieId) pair in one partition.
 
     The number of partitions follows the feed, so that what a task holds in memory does not.
     """
     valid = ratings.where(rating_reason(ratings).isNull())
     tasks = max(1, -(-ratings.count() // TASK_ROWS))
-    return valid.repartition(tasks, "userId", "movieId").dropDuplicates(EVENT_KEY)
+    return valid.repartition(tasks, "userId", "movieId")
 
 
 def clean_events(ratings: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def clean_events(ratings: DataFrame) -> DataFrame:
     Rows equal in (userId, movieId, timestamp) are copies, so deduplicating
     on those three keeps one row per event.
     """
-    return (_distinct_events(ratings)
+    return (_valid_events(ratings).dropDuplicates(EVENT_KEY)
             .select(F.col("userId").cast("int").alias("userId"),
                     F.col("movieId").cast("int").alias("movieId"),
                     "rating",
@@ -61,14 +61,15 @@ def quarantined_events(ratings: DataFrame) -> DataFrame:
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """(userId, movieId, rating, last_time, n_events): each user's current rating per movie.
 
-    The feed is hash-partitioned once by (userId, movieId); deduplication on
-    the event key and the per-pair aggregate both reuse that partitioning, so
-    the plan shuffles once.  The latest event wins whatever the arrival order.
+    The feed is hash-partitioned once by (userId, movieId), so the plan shuffles
+    once.  The latest event wins whatever the arrival order.  Copies of an event
+    only matter to ``n_events``; where that is not used, none are looked for.
     """
-    return (_distinct_events(ratings).groupBy("userId", "movieId")
+    events = F.count_distinct("timestamp") + F.max(F.col("timestamp").isNull().cast("int"))
+    return (_valid_events(ratings).groupBy("userId", "movieId")
             .agg(F.max_by("rating", "timestamp").alias("rating"),
                  F.max("timestamp").alias("ts"),
-                 F.count(F.lit(1)).alias("n_events"))
+                 events.alias("n_events"))
             .select(F.col("userId").cast("int").alias("userId"),
                     F.col("movieId").cast("int").alias("movieId"),
                     "rating",

@@ -147,3 +147,14 @@ def test_tasks_follow_the_feed(spark, monkeypatch):
     latest = rat.latest_ratings(feed.union(feed))
     assert latest.rdd.getNumPartitions() == rat.clean_events(feed.union(feed)).rdd.getNumPartitions() == 80
     assert {(r.n_events, r.rating) for r in latest.collect()} == {(10, 3.5)} and latest.count() == 400
+
+
+def test_copies_of_events_are_only_looked_for_when_counted(spark):
+    feed = spark.createDataFrame([(1, 5, 3.0, 1), (1, 5, 4.0, 2), (1, 5, 4.0, 2), (1, 6, 2.0, 1), (2, 6, 1.0, 1), (2, 7, None, 1)],
+                                 "userId long, movieId long, rating double, timestamp long")
+    pairs = spark.createDataFrame([(5, "Drama"), (6, "Drama"), (6, None), (7, "War")], "movieId long, genre string")
+    latest = rat.latest_ratings(feed)
+    assert {tuple(r) for r in rat.genre_rating_summary(pairs, latest).collect()} == {
+        ("Drama", 3, 2, 2, 7 / 3), (None, 2, 2, 1, 1.5)}
+    plan = latest.select("userId", "movieId", "rating")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1 and "distinct" not in plan
